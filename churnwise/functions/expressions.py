@@ -31,18 +31,18 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def days_between(as_of: _dt.date, day: Column | str) -> Column:
+def days_between(as_of, day: Column | str) -> Column:
     """Whole days from a date column to the as-of date; negative when later."""
-    return F.datediff(F.lit(as_of), _col(day))
+    return F.datediff(_date(as_of), _col(day))
 
 
-def floor_days_since(as_of: _dt.date, ts: Column | str) -> Column:
+def floor_days_since(as_of, ts: Column | str) -> Column:
     """Floor of (midnight starting ``as_of`` minus a timestamp) in days.
 
     10:00 the day before gives 0; 10:00 on the as-of day gives -1.
     """
     t = _col(ts)
-    whole = F.datediff(F.lit(as_of), F.to_date(t))
+    whole = F.datediff(_date(as_of), F.to_date(t))
     has_time = F.to_date(t).cast("timestamp_ntz") != t.cast("timestamp_ntz")
     return (whole - F.when(has_time, 1).otherwise(0)).cast("int")
 
@@ -100,5 +100,9 @@ def table_band(p: Column | str) -> Column:
             .when(c.isNotNull(), "high"))
 
 
+def _date(d) -> Column:
+    return d if isinstance(d, Column) else F.lit(as_date(d))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

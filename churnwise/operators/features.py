@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import (
-    as_date, clip, days_between, divisor_or_one, flag, floor_days_since, plan_code,
+    as_date, clip, divisor_or_one, flag, floor_days_since, plan_code,
     round_half_even, safe_divide, trend_ratio,
 )
 from churnwise.session import materialize
@@ -59,9 +59,30 @@ INTERACTION_COLUMNS = [
     "frustration_score", "revenue_risk_score", "tickets_per_tenure_day", "usage_per_seat"]
 
 
-def _cutoffs(as_of, window: int) -> tuple[_dt.date, _dt.date, _dt.date]:
-    t = as_of_date(as_of)
-    return t, t - _dt.timedelta(days=window), t - _dt.timedelta(days=2 * window)
+AS_OF_COLUMN = "as_of_date"
+
+
+def _cutoffs(as_of, window: int) -> tuple[Column, Column, Column]:
+    """The as-of date and the starts of the recent and prior windows, as columns.
+
+    ``as_of`` is a date (one build) or the name of a date column (one build
+    per distinct value, grouped by that column).
+    """
+    t = F.col(as_of) if isinstance(as_of, str) and as_of == AS_OF_COLUMN \
+        else F.lit(as_of_date(as_of))
+    return t, F.date_sub(t, window), F.date_sub(t, 2 * window)
+
+
+def _keys(as_of) -> list[str]:
+    return [AS_OF_COLUMN] if as_of == AS_OF_COLUMN else []
+
+
+def with_as_of_dates(df: DataFrame, dates) -> DataFrame:
+    """Repeat every row once per as-of date, tagged with ``as_of_date``.
+
+    The date list is a parameter of the job, so the fan-out is bounded by it.
+    """
+    return df.withColumn(AS_OF_COLUMN, F.explode(F.array(*[F.lit(as_date(d)) for d in dates])))
 
 
 def as_of_date(as_of) -> _dt.date:
@@ -84,9 +105,9 @@ def account_features(accounts: DataFrame, as_of=None) -> DataFrame:
     Category matching is exact, so off-domain spellings encode as 0 and give
     zeros in every one-hot column.  A narrow projection, no shuffle.
     """
-    t = as_of_date(as_of)
+    t, _, _ = _cutoffs(as_of, DEFAULT_WINDOW)
     signup = F.col("signup_date")
-    tenure = days_between(t, signup)
+    tenure = F.datediff(t, signup)
     cols = {
         "seats": F.coalesce(F.col("seats"), F.lit(0)),
         "is_trial": flag(F.col("is_trial")),
@@ -100,7 +121,7 @@ def account_features(accounts: DataFrame, as_of=None) -> DataFrame:
     for name in REFERRAL_SOURCES:
         cols[f"referral_{name}"] = flag(F.col("referral_source") == name)
     out = accounts.select(
-        "account_id", flag(F.col("churn_flag")).alias("churn_flag"),
+        *_keys(as_of), "account_id", flag(F.col("churn_flag")).alias("churn_flag"),
         *[c.alias(n) for n, c in cols.items()])
     return _typed(out, ACCOUNT_COLUMNS)
 
@@ -128,9 +149,9 @@ def subscription_aggregates(subscriptions: DataFrame, as_of=None,
     t, recent_start, _ = _cutoffs(as_of, window)
     subs = subscriptions.where(F.col("account_id").isNotNull())
     start = F.col("start_date")
-    recent = start >= F.lit(recent_start)
-    earlier = start < F.lit(recent_start)
-    agg = subs.groupBy("account_id").agg(
+    recent = start >= recent_start
+    earlier = start < recent_start
+    agg = subs.groupBy(*_keys(as_of), "account_id").agg(
         F.count(F.lit(1)).alias("total_subscriptions"),
         F.count_if(F.col("end_date").isNull()).alias("active_subscriptions"),
         F.avg("mrr_amount").alias("avg_mrr"),
@@ -151,8 +172,8 @@ def subscription_aggregates(subscriptions: DataFrame, as_of=None,
         _latest_non_null("billing_frequency").alias("_latest_billing"),
     )
     out = agg.select(
-        "account_id", *SUBSCRIPTION_COLUMNS[:10],
-        days_between(t, F.col("_last_start")).alias("days_since_last_sub"),
+        *_keys(as_of), "account_id", *SUBSCRIPTION_COLUMNS[:10],
+        F.datediff(t, F.col("_last_start")).alias("days_since_last_sub"),
         F.when(F.col("_latest_plan").isNotNull(),
                F.coalesce(plan_code("_latest_plan"), F.lit(0))).alias("latest_plan_tier"),
         flag(F.col("_latest_billing") == "monthly").alias("is_monthly_billing"),
@@ -166,14 +187,14 @@ def subscription_aggregates(subscriptions: DataFrame, as_of=None,
 def subscription_features(subscriptions: DataFrame, as_of=None) -> DataFrame:
     """All-time billing features; one row per non-null ``account_id``."""
     return subscription_aggregates(subscriptions, as_of).select(
-        "account_id", *SUBSCRIPTION_COLUMNS)
+        *_keys(as_of), "account_id", *SUBSCRIPTION_COLUMNS)
 
 
 def subscription_recent_features(subscriptions: DataFrame, as_of=None,
                                  window: int = DEFAULT_WINDOW) -> DataFrame:
     """Recent upgrades and downgrades, MRR trend and subscription velocity."""
     return subscription_aggregates(subscriptions, as_of, window).select(
-        "account_id", *SUBSCRIPTION_RECENT_COLUMNS)
+        *_keys(as_of), "account_id", *SUBSCRIPTION_RECENT_COLUMNS)
 
 
 def latest_subscription_state(subscriptions: DataFrame) -> DataFrame:
@@ -238,14 +259,21 @@ def attributed_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataF
 
 
 def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
-                     window: int = DEFAULT_WINDOW) -> DataFrame:
-    """All-time and recent engagement features in one aggregate per account."""
+                     window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
+    """All-time and recent engagement features in one aggregate per account.
+
+    With ``dates`` (and ``as_of="as_of_date"``) the attributed rollup, not the
+    raw usage, is fanned out over the dates, so deduplication and the rollup
+    run once for all of them.
+    """
     t, recent_start, prior_start = _cutoffs(as_of, window)
     rolled = attributed_usage_rollup(usage, subscriptions)
+    if dates is not None:
+        rolled = with_as_of_dates(rolled, dates)
     day = F.col("usage_date")
-    recent = day >= F.lit(recent_start)
-    prior = (day >= F.lit(prior_start)) & (day < F.lit(recent_start))
-    agg = rolled.groupBy("account_id").agg(
+    recent = day >= recent_start
+    prior = (day >= prior_start) & (day < recent_start)
+    agg = rolled.groupBy(*_keys(as_of), "account_id").agg(
         F.sum("rows").alias("total_usage_events"),
         F.sum("count_sum").alias("_count_sum"),
         F.sum("count_n").alias("_count_n"),
@@ -271,7 +299,7 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
     recent_minutes = F.when(has_recent, round_half_even(F.col("_recent_secs") / 60.0, 2))
     recent_features = F.when(has_recent, F.col("_recent_features"))
     out = agg.select(
-        "account_id", "total_usage_events",
+        *_keys(as_of), "account_id", "total_usage_events",
         safe_divide(F.col("_count_sum"), F.col("_count_n"), None).alias("avg_usage_count"),
         "unique_features_used", "total_errors",
         safe_divide(F.col("_beta_true"), F.col("_beta_n"), None).alias("beta_feature_ratio"),
@@ -279,7 +307,7 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
         round_half_even(safe_divide(F.col("total_errors"), F.col("total_usage_events")), 4)
         .alias("error_rate"),
         round_half_even(safe_divide(minutes, F.col("_days")), 2).alias("avg_daily_usage_mins"),
-        days_between(t, F.col("_last_day")).alias("days_since_last_usage"),
+        F.datediff(t, F.col("_last_day")).alias("days_since_last_usage"),
         "recent_usage_events",
         recent_features.alias("recent_features_used"),
         recent_minutes.alias("recent_usage_minutes"),
@@ -298,14 +326,15 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
 
 def usage_features(usage: DataFrame, subscriptions: DataFrame, as_of=None) -> DataFrame:
     """All-time engagement features; one row per account with usage."""
-    return usage_aggregates(usage, subscriptions, as_of).select("account_id", *USAGE_COLUMNS)
+    return usage_aggregates(usage, subscriptions, as_of).select(
+        *_keys(as_of), "account_id", *USAGE_COLUMNS)
 
 
 def usage_recent_features(usage: DataFrame, subscriptions: DataFrame, as_of=None,
                           window: int = DEFAULT_WINDOW) -> DataFrame:
     """Recent engagement and its trend against the prior window."""
     return usage_aggregates(usage, subscriptions, as_of, window).select(
-        "account_id", *USAGE_RECENT_COLUMNS)
+        *_keys(as_of), "account_id", *USAGE_RECENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -317,12 +346,13 @@ def support_aggregates(tickets: DataFrame, as_of=None,
     """All-time and recent support features in one aggregate per account."""
     t, recent_start, prior_start = _cutoffs(as_of, window)
     ts = F.col("submitted_at")
-    recent_ts = F.lit(_dt.datetime.combine(recent_start, _dt.time())).cast("timestamp_ntz")
-    prior_ts = F.lit(_dt.datetime.combine(prior_start, _dt.time())).cast("timestamp_ntz")
+    recent_ts = recent_start.cast("timestamp_ntz")
+    prior_ts = prior_start.cast("timestamp_ntz")
     recent = ts >= recent_ts
     prior = (ts >= prior_ts) & (ts < recent_ts)
     high = F.col("priority").isin("high", "urgent")
-    agg = (tickets.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+    agg = (tickets.where(F.col("account_id").isNotNull())
+           .groupBy(*_keys(as_of), "account_id").agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.avg("resolution_time_hours").alias("_resolution"),
         F.avg("first_response_time_minutes").alias("_response"),
@@ -342,7 +372,7 @@ def support_aggregates(tickets: DataFrame, as_of=None,
     recent_n = F.when(has_recent, F.col("_recent_n"))
     prior_n = F.when(F.col("_prior_n") > 0, F.col("_prior_n"))
     out = agg.select(
-        "account_id", "ticket_count",
+        *_keys(as_of), "account_id", "ticket_count",
         round_half_even(F.col("_resolution"), 2).alias("avg_resolution_hours"),
         round_half_even(F.col("_response"), 2).alias("avg_first_response_mins"),
         round_half_even(F.col("_satisfaction"), 2).alias("avg_satisfaction"),
@@ -367,32 +397,37 @@ def support_aggregates(tickets: DataFrame, as_of=None,
 
 def support_features(tickets: DataFrame, as_of=None) -> DataFrame:
     """All-time support features; one row per non-null ``account_id``."""
-    return support_aggregates(tickets, as_of).select("account_id", *SUPPORT_COLUMNS)
+    return support_aggregates(tickets, as_of).select(
+        *_keys(as_of), "account_id", *SUPPORT_COLUMNS)
 
 
 def support_recent_features(tickets: DataFrame, as_of=None,
                             window: int = DEFAULT_WINDOW) -> DataFrame:
     """Recent support features and the ticket trend against the prior window."""
     return support_aggregates(tickets, as_of, window).select(
-        "account_id", *SUPPORT_RECENT_COLUMNS)
+        *_keys(as_of), "account_id", *SUPPORT_RECENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
 # assembly
 # ---------------------------------------------------------------------------
 
-def add_interaction_features(filled: DataFrame) -> DataFrame:
+def add_interaction_features(filled: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Cross-domain risk scores, scaled by table-wide maxima.
 
-    The maxima are one aggregate row joined to every account (a one-row
-    broadcast); the base table's shuffles are reused by both branches.
+    The maxima are one aggregate row (one per as-of date when ``keys`` holds
+    ``as_of_date``) joined back as a broadcast; their count is bounded by the
+    number of dates, not by the data.
     """
-    maxima = filled.agg(
+    keys = keys or []
+    maxima = filled.groupBy(*keys).agg(
         F.max("total_usage_minutes").alias("_m_minutes"),
         F.max("ticket_count").alias("_m_tickets"),
         F.max("avg_mrr").alias("_m_mrr"))
     minutes, tickets = F.col("total_usage_minutes"), F.col("ticket_count")
-    out = filled.crossJoin(F.broadcast(maxima)).withColumns({
+    joined = (filled.join(F.broadcast(maxima), keys, "inner") if keys
+              else filled.crossJoin(F.broadcast(maxima)))
+    out = joined.withColumns({
         "frustration_score": round_half_even(
             (1 - minutes / (F.col("_m_minutes") + 1)) * tickets / (F.col("_m_tickets") + 1), 4),
         "revenue_risk_score": round_half_even(
@@ -413,24 +448,37 @@ def assemble_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage:
     One row per account; accounts without subscriptions, usage or tickets
     keep their row with zeros.  Nulls are filled before interactions are
     computed, so the interactions see the filled values.
+
+    ``as_of`` may be a list of dates: the result then holds one table per
+    date, keyed by a leading ``as_of_date`` column, built in one pass.
     """
-    base = account_features(accounts, as_of)
-    subs = subscription_aggregates(subscriptions, as_of, window)
-    use = usage_aggregates(usage, subscriptions, as_of, window)
-    sup = support_aggregates(tickets, as_of, window)
-    joined = base.join(subs, "account_id", "left").join(use, "account_id", "left") \
-        .join(sup, "account_id", "left")
+    if isinstance(as_of, (list, tuple)):
+        dates = [as_date(d) for d in as_of]
+        how = AS_OF_COLUMN
+        accounts = with_as_of_dates(accounts, dates)
+        subscriptions_f = with_as_of_dates(subscriptions, dates)
+        tickets = with_as_of_dates(tickets, dates)
+    else:
+        dates, how, subscriptions_f = None, as_of, subscriptions
+    keys = _keys(how)
+    base = account_features(accounts, how)
+    subs = subscription_aggregates(subscriptions_f, how, window)
+    use = usage_aggregates(usage, subscriptions, how, window, dates=dates)
+    sup = support_aggregates(tickets, how, window)
+    on = keys + ["account_id"]
+    joined = base.join(subs, on, "left").join(use, on, "left").join(sup, on, "left")
     body = FEATURES[:64]
     filled = materialize(joined.select(
-        "account_id", "churn_flag",
+        *on, "churn_flag",
         *[F.coalesce(F.col(c), F.lit(0).cast(FEATURE_TYPES[c])).alias(c) for c in body]))
-    return _typed(add_interaction_features(filled).select("account_id", "churn_flag", *FEATURES),
+    return _typed(add_interaction_features(filled, keys).select(*on, "churn_flag", *FEATURES),
                   INTERACTION_COLUMNS)
 
 
 def interaction_features(feature_table: DataFrame) -> DataFrame:
     """The four interaction scores of a feature table."""
-    return feature_table.select("account_id", *INTERACTION_COLUMNS)
+    keys = [c for c in (AS_OF_COLUMN,) if c in feature_table.columns]
+    return feature_table.select(*keys, "account_id", *INTERACTION_COLUMNS)
 
 
 def feature_rows(feature_table: DataFrame, features: list[str] | None = None,

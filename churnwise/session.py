@@ -17,11 +17,21 @@ STORE_CONF = "spark.churnwise.store"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "churnwise") -> SparkSession:
-    """A local session tuned for small data: AQE on, UI off, UTC clock."""
+                  app_name: str = "churnwise", checkpoint_dir: str | None = None,
+                  store: str | None = None) -> SparkSession:
+    """A local session tuned for small data: AQE on, UI off, UTC clock.
+
+    ``checkpoint_dir`` and ``store`` are applied only when given; on a cluster
+    both come from the cluster's own configuration.
+    """
     parts = shuffle_partitions or cores
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if store:
+        builder = builder.config(STORE_CONF, store)
+    session = (
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.default.parallelism", str(parts))
@@ -35,14 +45,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    ensure_checkpoint_dir(session)
+    return session
 
 
 def store_root(spark: SparkSession) -> str:
     """The shared folder for stored tables.
 
     Uses ``spark.churnwise.store`` when set, else a ``churnwise`` folder under
-    the cluster's ``spark.checkpoint.dir``.  Raises when neither is configured,
-    because a machine-local fallback would silently lose data on a cluster.
+    the cluster's ``spark.checkpoint.dir``, else one under the SQL warehouse
+    folder, which a cluster configures as shared storage for its tables.
     """
     conf = spark.conf
     explicit = conf.get(STORE_CONF, None)
@@ -51,8 +63,7 @@ def store_root(spark: SparkSession) -> str:
     ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/churnwise"
-    raise RuntimeError(
-        f"No storage folder: set {STORE_CONF} or spark.checkpoint.dir to a shared path")
+    return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/churnwise"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -15,13 +15,12 @@ if ROOT not in sys.path:
 
 @pytest.fixture(scope="session")
 def spark():
-    from churnwise.session import STORE_CONF, local_session
+    from churnwise.session import local_session
 
-    session = local_session(cores=4, shuffle_partitions=8, app_name="churnwise-tests")
     scratch = tempfile.mkdtemp(prefix="churnwise-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.conf.set(STORE_CONF, os.path.join(scratch, "store"))
+    session = local_session(cores=4, shuffle_partitions=8, app_name="churnwise-tests",
+                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            store=os.path.join(scratch, "store"))
     yield session
     session.stop()
 
