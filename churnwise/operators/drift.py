@@ -97,7 +97,8 @@ def ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
     totals = counts.groupBy("feature").agg(F.sum("a").alias("m"), F.sum("b").alias("n"))
     cum = running_totals(counts, ["feature"], ["value"], ["a", "b"])
     gaps = cum.join(F.broadcast(totals), "feature").select(
-        "feature", F.abs(F.col("a_cum") / F.col("m") - F.col("b_cum") / F.col("n")).alias("gap"))
+        "feature", F.abs(F.try_divide(F.col("a_cum"), F.col("m"))
+                         - F.try_divide(F.col("b_cum"), F.col("n"))).alias("gap"))
     d = gaps.groupBy("feature").agg(F.max("gap").alias("d"))
     summary = (_feature_list(spark, features).join(totals, "feature", "left")
                .join(d, "feature", "left")
@@ -244,7 +245,8 @@ def approx_ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
     cum = counted.select("feature", F.sum("a").over(w).alias("ca"),
                          F.sum("b").over(w).alias("cb"))
     d = cum.join(F.broadcast(totals), "feature").groupBy("feature", "m", "n").agg(
-        F.max(F.abs(F.col("ca") / F.col("m") - F.col("cb") / F.col("n"))).alias("d"))
+        F.max(F.abs(F.try_divide(F.col("ca"), F.col("m"))
+                    - F.try_divide(F.col("cb"), F.col("n")))).alias("d"))
     summary = _feature_list(spark, features).join(d, "feature", "left")
     empty = F.coalesce(F.col("m"), F.lit(0)).eqNullSafe(0) | F.coalesce(F.col("n"), F.lit(0)).eqNullSafe(0)
     summary = summary.select(

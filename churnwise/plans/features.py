@@ -150,3 +150,9 @@ def top_revenue_at_risk(spark: SparkSession, data_dir: str, k: int = 20,
 
 
 FEATURE_NAMES = FEATURES
+
+
+def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated usage summed per (subscription, day, feature): the exact
+    pre-aggregate all usage features are computed from."""
+    return feat.daily_usage_rollup(ChurnTables(spark, data_dir).usage)
