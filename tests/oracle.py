@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events",
@@ -24,7 +25,7 @@ def duckdb_rows(data_dir: str, statement: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in list(v))
     try:
         if pd.isna(v):

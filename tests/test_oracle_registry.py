@@ -1,0 +1,23 @@
+"""Registry and count jobs against DuckDB statements of the same results."""
+
+from __future__ import annotations
+
+import pytest
+
+from churnwise.plans import features, scoring, tables
+from churnwise.plans import sql as oracle
+from tests.oracle import assert_same_rows, duckdb_rows
+
+JOBS = {
+    "latest_subscription_state": features.latest_subscription_state,
+    "champion_lookup": scoring.champion_lookup,
+    "latest_model": scoring.latest_model,
+    "model_history": scoring.model_history,
+    "row_count_check": tables.row_count_check,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_statement(spark, sf001, name):
+    expected = duckdb_rows(sf001, oracle.load(name))
+    assert_same_rows(JOBS[name](spark, sf001), expected)
