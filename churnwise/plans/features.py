@@ -24,7 +24,9 @@ def feature_table(spark: SparkSession, data_dir: str, as_of=None,
 
 def account_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Tenure, plan and category features and the label per account."""
-    return feat.account_features(ChurnTables(spark, data_dir).accounts, as_of)
+    out = feat.account_features(ChurnTables(spark, data_dir).accounts, as_of)
+    cols = feat.ACCOUNT_COLUMNS
+    return out.select("account_id", *cols[:2], "churn_flag", *cols[2:])
 
 
 def subscription_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -156,3 +158,18 @@ def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated usage summed per (subscription, day, feature): the exact
     pre-aggregate all usage features are computed from."""
     return feat.daily_usage_rollup(ChurnTables(spark, data_dir).usage)
+
+
+def approx_usage_distinct_counts(spark: SparkSession, data_dir: str,
+                                 relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct features used and active days per account.
+
+    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so the
+    estimate needs no distinct-value shuffle and no single task ever holds an
+    account's full set of values, however much usage one account has.
+    """
+    t = ChurnTables(spark, data_dir)
+    rolled = feat.attributed_usage_rollup(t.usage, t.subscriptions)
+    return rolled.groupBy("account_id").agg(
+        F.approx_count_distinct("feature_name", relative_error).alias("approx_features"),
+        F.approx_count_distinct("usage_date", relative_error).alias("approx_active_days"))
