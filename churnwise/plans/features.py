@@ -161,15 +161,20 @@ def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_usage_distinct_counts(spark: SparkSession, data_dir: str,
-                                 relative_error: float = 0.01) -> DataFrame:
+                                 lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct features used and active days per account.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so the
-    estimate needs no distinct-value shuffle and no single task ever holds an
-    account's full set of values, however much usage one account has.
+    HLL sketches (``hll_sketch_agg``, DataSketches) merge map-side, so the
+    estimate needs no distinct-value shuffle and no task holds an account's
+    full set of values.  Small sets stay in the sketch's exact coupon modes;
+    large ones are estimated with about 0.8% relative error at lgK = 14,
+    in at most a few kilobytes per account.
     """
     t = ChurnTables(spark, data_dir)
     rolled = feat.attributed_usage_rollup(t.usage, t.subscriptions)
-    return rolled.groupBy("account_id").agg(
-        F.approx_count_distinct("feature_name", relative_error).alias("approx_features"),
-        F.approx_count_distinct("usage_date", relative_error).alias("approx_active_days"))
+    sketches = rolled.groupBy("account_id").agg(
+        F.hll_sketch_agg("feature_name", lg_config_k).alias("_f"),
+        F.hll_sketch_agg(F.unix_date("usage_date"), lg_config_k).alias("_d"))
+    return sketches.select(
+        "account_id", F.hll_sketch_estimate("_f").alias("approx_features"),
+        F.hll_sketch_estimate("_d").alias("approx_active_days"))
