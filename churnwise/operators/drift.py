@@ -106,7 +106,8 @@ def ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
                        F.coalesce("m", F.lit(0)).alias("m"), F.coalesce("n", F.lit(0)).alias("n"),
                        F.col("d")))
     empty = (F.col("m") == 0) | (F.col("n") == 0)
-    summary = summary.select(
+    # one summary row per feature: spread them so exact p-values run in parallel
+    summary = summary.repartition(min(len(features), 200), "feature").select(
         "feature", "ordinal",
         F.when(empty, F.lit(0.0)).otherwise(F.col("d")).alias("stat"),
         F.when(empty, F.lit(1.0)).otherwise(_ks_pvalue("d", "m", "n")).alias("p"))

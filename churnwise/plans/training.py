@@ -158,7 +158,8 @@ def train_churn_model(spark: SparkSession, data_dir: str, store: str | None = No
     record_run(spark, data_dir, run_name=f"v3_{best}",
                metrics={"auc": m["auc"], "precision": m["precision"], "recall": m["recall"],
                         "f1": m["f1"], "accuracy": m["accuracy"], "threshold": threshold},
-               params={"model_type": best, "cv_auc_mean": summary[best][0]},
+               params={"model_type": best, "cv_auc_mean": summary[best][0],
+                       "data": data_dir},
                features=prep.features, registry_name=registry.TRAINING_NAME, model=model,
                store=store)
     rows = []
@@ -174,12 +175,31 @@ def train_churn_model(spark: SparkSession, data_dir: str, store: str | None = No
         "accuracy double"))
 
 
+def selected_model(spark: SparkSession, data_dir: str, store: str | None = None):
+    """The model of the newest recorded training run on ``data_dir``; trained
+    (and recorded) first when the run history holds none."""
+    import json
+
+    from pyspark.ml import PipelineModel
+
+    from churnwise.sources import runs
+
+    store = store or store_root(spark)
+    history = runs.run_history(spark, store, ChurnTables(spark, data_dir).model_runs)
+    recorded = (history.where(F.col("run_name").startswith("v3_") & F.col("model_path").isNotNull())
+                .orderBy(F.desc("start_time"), F.desc("run_id")).select("params", "model_path")
+                .collect())
+    for row in recorded:
+        if json.loads(row["params"] or "{}").get("data") == data_dir:
+            return PipelineModel.load(row["model_path"])
+    train_churn_model(spark, data_dir, store)
+    return selected_model(spark, data_dir, store)
+
+
 def feature_importance_top(spark: SparkSession, data_dir: str, k: int = 20,
-                           candidates=models.CANDIDATES) -> DataFrame:
-    """The k most important features of the model selected by cross-validation."""
-    prep = prepare(spark, data_dir)
-    best, _ = _select(cross_validate(prep, candidates=candidates))
-    model = models.fit(best, prep.train, prep.features)
+                           store: str | None = None) -> DataFrame:
+    """The k most important features of the selected churn model (ties by name)."""
+    model = selected_model(spark, data_dir, store)
     ranked = sorted(models.importances(model), key=lambda t: (-t[1], t[0]))[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
                                  "rank int, feature string, importance double")
