@@ -80,10 +80,12 @@ def keep_first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
     One hash shuffle on the key, then a sort within each partition; a key's
     group holds only its repeats, so no task sees more than a handful of rows
-    per key even when other columns are heavily skewed.
+    per key even when other columns are heavily skewed.  The explicit
+    repartition keeps the planner from pre-sorting every scan split to drop
+    the few repeats before the shuffle, which costs a full local sort.
     """
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return (df.withColumn("_first_rank", F.row_number().over(w))
+    return (df.repartition(key).withColumn("_first_rank", F.row_number().over(w))
             .where(F.col("_first_rank") == 1).drop("_first_rank"))
 
 
