@@ -440,14 +440,11 @@ def add_interaction_features(filled: DataFrame, keys: list[str] | None = None) -
     return out.drop("_m_minutes", "_m_tickets", "_m_mrr")
 
 
-def assemble_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
-                           tickets: DataFrame, as_of=None,
-                           window: int = DEFAULT_WINDOW) -> DataFrame:
-    """The wide feature table: ``account_id``, ``churn_flag`` and 68 features.
-
-    One row per account; accounts without subscriptions, usage or tickets
-    keep their row with zeros.  Nulls are filled before interactions are
-    computed, so the interactions see the filled values.
+def filled_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
+                         tickets: DataFrame, as_of=None,
+                         window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Accounts joined to the three per-account aggregates, nulls filled with 0:
+    features 1-64, before the table-wide interaction scores.
 
     ``as_of`` may be a list of dates: the result then holds one table per
     date, keyed by a leading ``as_of_date`` column, built in one pass.
@@ -467,12 +464,38 @@ def assemble_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage:
     sup = support_aggregates(tickets, how, window)
     on = keys + ["account_id"]
     joined = base.join(subs, on, "left").join(use, on, "left").join(sup, on, "left")
-    body = FEATURES[:64]
-    filled = materialize(joined.select(
+    return joined.select(
         *on, "churn_flag",
-        *[F.coalesce(F.col(c), F.lit(0).cast(FEATURE_TYPES[c])).alias(c) for c in body]))
-    return _typed(add_interaction_features(filled, keys).select(*on, "churn_flag", *FEATURES),
-                  INTERACTION_COLUMNS)
+        *[F.coalesce(F.col(c), F.lit(0).cast(FEATURE_TYPES[c])).alias(c) for c in FEATURES[:64]])
+
+
+def with_interactions(filled: DataFrame) -> DataFrame:
+    """The filled table completed with the interaction scores, in column order.
+
+    ``filled`` is read twice (maxima, then rows), so pass a stored or
+    materialised table.
+    """
+    keys = [c for c in (AS_OF_COLUMN,) if c in filled.columns]
+    out = add_interaction_features(filled, keys)
+    return _typed(out.select(*keys, "account_id", "churn_flag", *FEATURES), INTERACTION_COLUMNS)
+
+
+def assemble_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
+                           tickets: DataFrame, as_of=None,
+                           window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The wide feature table: ``account_id``, ``churn_flag`` and 68 features.
+
+    One row per account; accounts without subscriptions, usage or tickets
+    keep their row with zeros.  Nulls are filled before interactions are
+    computed, so the interactions see the filled values; the filled table is
+    materialised once because the interactions read it twice.
+
+    ``as_of`` may be a list of dates: the result then holds one table per
+    date, keyed by a leading ``as_of_date`` column, built in one pass.
+    """
+    filled = materialize(filled_feature_table(accounts, subscriptions, usage, tickets,
+                                              as_of, window))
+    return with_interactions(filled)
 
 
 def interaction_features(feature_table: DataFrame) -> DataFrame:

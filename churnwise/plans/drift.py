@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import drift
-from churnwise.operators.features import AS_OF_COLUMN, assemble_feature_table, feature_rows
+from churnwise.operators.features import AS_OF_COLUMN, feature_rows
 from churnwise.plans.features import feature_table
 from churnwise.session import store_root
 from churnwise.sources import reports
-from churnwise.sources.raw import ChurnTables
 from churnwise.sources.schemas import CATEGORICAL_FEATURES, FEATURES
 
 BASELINE_DATE = _dt.date(2024, 9, 30)
@@ -26,9 +25,7 @@ CURRENT_DATE = _dt.date(2024, 12, 31)
 def baseline_and_current(spark: SparkSession, data_dir: str, baseline=BASELINE_DATE,
                          current=CURRENT_DATE) -> tuple[DataFrame, DataFrame]:
     """The feature tables at two dates, built in one pass."""
-    t = ChurnTables(spark, data_dir)
-    both = assemble_feature_table(t.accounts, t.subscriptions, t.usage, t.tickets,
-                                  [baseline, current])
+    both = feature_table(spark, data_dir, [baseline, current])
     date = F.col(AS_OF_COLUMN)
     base = both.where(date == F.lit(baseline)).drop(AS_OF_COLUMN)
     new = both.where(date == F.lit(current)).drop(AS_OF_COLUMN)

@@ -14,12 +14,37 @@ from churnwise.sources.raw import ChurnTables
 from churnwise.sources.schemas import FEATURES
 
 
+FEATURE_INPUTS = ["accounts", "subscriptions", "feature_usage", "support_tickets"]
+FEATURE_CODE = ["operators/features.py", "functions/expressions.py", "sources/raw.py",
+                "sources/schemas.py"]
+
+
 def feature_table(spark: SparkSession, data_dir: str, as_of=None,
-                  window: int = feat.DEFAULT_WINDOW) -> DataFrame:
-    """The wide churn feature table (account_id, churn_flag, 68 features)."""
-    t = ChurnTables(spark, data_dir)
-    return feat.assemble_feature_table(t.accounts, t.subscriptions, t.usage, t.tickets,
-                                       as_of, window)
+                  window: int = feat.DEFAULT_WINDOW, store: str | None = None) -> DataFrame:
+    """The wide churn feature table (account_id, churn_flag, 68 features).
+
+    ``as_of`` may be a list of dates (a leading ``as_of_date`` column then keys
+    the tables).  The table is built once per inputs, dates and code version
+    and stored; jobs reading the same table afterwards read the stored copy.
+    """
+    from churnwise.sources import store as stored
+    from churnwise.sources.raw import table_path
+
+    store = store or store_root(spark)
+    dates = as_of if isinstance(as_of, (list, tuple)) else [as_of]
+    key = "_".join([
+        stored.files_fingerprint(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS]),
+        stored.code_fingerprint(FEATURE_CODE),
+        "-".join(str(feat.as_of_date(d)) for d in dates), str(window),
+        "many" if isinstance(as_of, (list, tuple)) else "one"])
+
+    def build():
+        t = ChurnTables(spark, data_dir)
+        return feat.filled_feature_table(t.accounts, t.subscriptions, t.usage, t.tickets,
+                                         as_of, window)
+
+    filled = stored.stored_or_built(spark, join_path(store, "cache", "features", key), build)
+    return feat.with_interactions(filled)
 
 
 def account_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -99,7 +124,7 @@ def build_churn_features(spark: SparkSession, data_dir: str, as_of=None,
     not recompute the build.
     """
     store = store or store_root(spark)
-    wide = feature_table(spark, data_dir, as_of, window)
+    wide = feature_table(spark, data_dir, as_of, window, store=store)
     path = feature_table_path(store)
     wide.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
@@ -140,7 +165,7 @@ def top_revenue_at_risk(spark: SparkSession, data_dir: str, k: int = 20,
     """The k accounts with the highest revenue-at-risk score (high MRR, falling
     usage), ties by account id.  A top-k: the sort keeps k rows per task."""
     t = ChurnTables(spark, data_dir)
-    ft = feat.assemble_feature_table(t.accounts, t.subscriptions, t.usage, t.tickets, as_of)
+    ft = feature_table(spark, data_dir, as_of)
     top = ft.select("account_id", "avg_mrr", "usage_trend_ratio", "revenue_risk_score") \
         .orderBy(F.desc("revenue_risk_score"), F.asc("account_id")).limit(k)
     names = t.accounts.select("account_id", "account_name")
