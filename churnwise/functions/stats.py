@@ -24,38 +24,45 @@ def ks_exact_pvalue(d: float, m: int, n: int) -> float:
     """P(D >= d) for two samples of sizes m and n under the null hypothesis.
 
     Paths are walked one anti-diagonal (i + j = s) at a time, each diagonal a
-    vector operation; entries hold the share of paths, not counts, so no
-    value overflows.
+    vector operation over the band of points still inside; entries hold the
+    share of paths, not counts, so no value overflows.
     """
     if m <= 0 or n <= 0:
         return 1.0
     h = int(round(d * m * n))
     if h <= 0:
         return 1.0
+    if min(m, n) >= 30 and d * math.sqrt(m * n / (m + n)) > TAIL_CUTOFF:
+        # far in the tail: the p-value is below 1e-9 either way
+        return ks_asymptotic_pvalue(d, m, n)
     total = m + n
     prev_lo, prev = 0, np.ones(1)
     for s in range(1, total + 1):
-        i_lo, i_hi = max(0, s - n), min(m, s)
         # inside the band: |i*n - (s-i)*m| < h  <=>  |i*(m+n) - s*m| < h
-        band_lo = max(i_lo, (s * m - h) // total + 1)
-        band_hi = min(i_hi, -(-(s * m + h) // total) - 1)
-        if band_hi < band_lo:
+        lo = max(max(0, s - n), (s * m - h) // total + 1)
+        hi = min(min(m, s), -(-(s * m + h) // total) - 1)
+        if hi < lo:
             return 1.0
-        i = np.arange(band_lo, band_hi + 1)
-        cur = np.zeros(len(i))
-        # from (i-1, j): previous diagonal index i-1
-        idx = i - 1 - prev_lo
-        ok = (idx >= 0) & (idx < len(prev))
-        cur[ok] += (i[ok] / s) * prev[idx[ok]]
-        # from (i, j-1): previous diagonal index i
-        idx = i - prev_lo
-        ok = (idx >= 0) & (idx < len(prev))
-        cur[ok] += ((s - i[ok]) / s) * prev[idx[ok]]
-        prev_lo, prev = band_lo, cur
+        i = np.arange(lo, hi + 1, dtype=np.float64)
+        cur = np.zeros(hi - lo + 1)
+        prev_hi = prev_lo + len(prev) - 1
+        # from (i-1, j): needs i-1 in [prev_lo, prev_hi]
+        a, b = max(lo, prev_lo + 1), min(hi, prev_hi + 1)
+        if a <= b:
+            cur[a - lo:b - lo + 1] += i[a - lo:b - lo + 1] / s * prev[a - 1 - prev_lo:b - prev_lo]
+        # from (i, j-1): needs i in [prev_lo, prev_hi]
+        a, b = max(lo, prev_lo), min(hi, prev_hi)
+        if a <= b:
+            cur[a - lo:b - lo + 1] += (s - i[a - lo:b - lo + 1]) / s * prev[a - prev_lo:b - prev_lo + 1]
+        prev_lo, prev = lo, cur
     inside = prev[m - prev_lo] if prev_lo <= m < prev_lo + len(prev) else 0.0
     return float(min(1.0, max(0.0, 1.0 - inside)))
 
 
+#: Effective-size-scaled statistic beyond which the tail is below 1e-9.
+TAIL_CUTOFF = 3.8
+
+
 def kolmogorov_sf(x: float) -> float:
     """Upper tail of the Kolmogorov distribution, Q(x) = 2 sum (-1)^(k-1) e^(-2 k^2 x^2)."""
     if x <= 0:

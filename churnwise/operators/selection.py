@@ -27,26 +27,28 @@ def feature_names(table: DataFrame, features: list[str] | None = None) -> list[s
 
 def column_statistics(table: DataFrame, features: list[str] | None = None,
                       label: str = "churn_flag") -> DataFrame:
-    """Mean, sample variance and correlation with the label of every feature."""
+    """Mean, sample variance and correlation with the label of every feature.
+
+    The table is unpivoted to (feature, value, label) and aggregated per
+    feature: a handful of aggregates per group instead of hundreds in one
+    generated function, with partial aggregation on every task.
+    """
     names = feature_names(table, features)
-    y = F.col(label).cast("double")
-    aggs = []
-    for i, n in enumerate(names):
-        x = F.col(n).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.var_samp(x).alias(f"v{i}"),
-                 _corr(x, y).alias(f"c{i}")]
-    wide = table.agg(*aggs)
-    stack = ", ".join(f"'{n}', {i + 1}, m{i}, v{i}, c{i}" for i, n in enumerate(names))
-    return wide.selectExpr(
-        f"stack({len(names)}, {stack}) AS (feature, ordinal, mean, variance, label_correlation)"
-    ).select("feature", F.col("ordinal").cast("int"), "mean", "variance", "label_correlation")
+    stack = ", ".join(f"'{n}', {i + 1}, CAST(`{n}` AS DOUBLE)" for i, n in enumerate(names))
+    long = table.selectExpr(f"CAST(`{label}` AS DOUBLE) AS _y",
+                            f"stack({len(names)}, {stack}) AS (feature, ordinal, _x)")
+    x, y = F.col("_x"), F.col("_y")
+    return long.groupBy("feature", "ordinal").agg(
+        F.avg(x).alias("mean"), F.var_samp(x).alias("variance"),
+        _corr(x, y).alias("label_correlation")).select(
+        "feature", F.col("ordinal").cast("int"), "mean", "variance", "label_correlation")
 
 
 def correlation_matrix(table: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of features (diagonal included).
 
-    Columns are centred and scaled first (one global aggregate, broadcast as
-    one row), so the Gramian that MLlib's ``Correlation`` accumulates with a
+    Columns are centred and scaled first (per-feature moments applied as
+    constants), so the Gramian that MLlib's ``Correlation`` accumulates with a
     tree aggregate does not lose precision to large means.  The result has
     features x features entries whatever the number of rows; a constant
     column gives null correlations.
@@ -56,10 +58,9 @@ def correlation_matrix(table: DataFrame, features: list[str] | None = None) -> D
 
     names = feature_names(table, features)
     spark = table.sparkSession
-    scaled = standardize(table, names, keep=())
-    stats = table.agg(*[F.var_pop(F.col(n).cast("double")).alias(f"v{i}")
-                        for i, n in enumerate(names)]).first()
-    constant = {n for i, n in enumerate(names) if not stats[f"v{i}"]}
+    moments = feature_moments(table, names)
+    scaled = standardize(table, names, keep=(), moments=moments)
+    constant = {n for n in names if not moments[n][1]}
     vec = VectorAssembler(inputCols=names, outputCol="_v").transform(scaled).select("_v")
     matrix = Correlation.corr(vec, "_v").first()[0].toArray()
     rows = []
@@ -132,16 +133,29 @@ def with_balanced_weight(table: DataFrame, label: str = "churn_flag",
     return table.join(F.broadcast(w), label, "left")
 
 
+def feature_moments(table: DataFrame, names: list[str]) -> dict[str, tuple]:
+    """Mean and population deviation of each feature, from a per-feature
+    aggregate over the unpivoted table; one small row per feature is read back."""
+    stack = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in names)
+    long = table.selectExpr(f"stack({len(names)}, {stack}) AS (feature, _x)")
+    rows = long.groupBy("feature").agg(F.avg("_x").alias("m"),
+                                       F.stddev_pop("_x").alias("s")).collect()
+    return {r["feature"]: (r["m"], r["s"]) for r in rows}
+
+
 def standardize(table: DataFrame, features: list[str] | None = None,
-                keep: tuple[str, ...] = ("account_id", "churn_flag")) -> DataFrame:
+                keep: tuple[str, ...] = ("account_id", "churn_flag"),
+                moments: dict[str, tuple] | None = None) -> DataFrame:
     """Z-score every feature with its mean and population deviation (0 when the
-    deviation is 0); one global aggregate, then a broadcast of one row."""
+    deviation is 0 or undefined).  The per-feature moments are computed once
+    and applied as constants, so the scaling is a plain projection."""
     names = feature_names(table, features)
-    stats = table.agg(*[F.avg(F.col(n).cast("double")).alias(f"m{i}") for i, n in enumerate(names)],
-                      *[F.stddev_pop(F.col(n).cast("double")).alias(f"s{i}")
-                        for i, n in enumerate(names)])
-    scaled = table.crossJoin(F.broadcast(stats)).select(
-        *keep,
-        *[F.coalesce(F.try_divide(F.col(n).cast("double") - F.col(f"m{i}"), F.col(f"s{i}")),
-                     F.lit(0.0)).alias(n) for i, n in enumerate(names)])
-    return scaled
+    moments = moments or feature_moments(table, names)
+
+    def z(n):
+        mean, sd = moments.get(n, (None, None))
+        if mean is None or not sd:
+            return F.lit(0.0)
+        return (F.col(n).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+
+    return table.select(*keep, *[z(n).alias(n) for n in names])
