@@ -258,22 +258,10 @@ def attributed_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataF
             .where(F.col("account_id").isNotNull()))
 
 
-def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
-                     window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
-    """All-time and recent engagement features in one aggregate per account.
-
-    With ``dates`` (and ``as_of="as_of_date"``) the attributed rollup, not the
-    raw usage, is fanned out over the dates, so deduplication and the rollup
-    run once for all of them.
-    """
-    t, recent_start, prior_start = _cutoffs(as_of, window)
-    rolled = attributed_usage_rollup(usage, subscriptions)
-    if dates is not None:
-        rolled = with_as_of_dates(rolled, dates)
+def _usage_static(rolled: DataFrame, keys: list[str]) -> DataFrame:
+    """Usage aggregates that do not depend on the as-of date."""
     day = F.col("usage_date")
-    recent = day >= recent_start
-    prior = (day >= prior_start) & (day < recent_start)
-    agg = rolled.groupBy(*_keys(as_of), "account_id").agg(
+    return rolled.groupBy(*keys, "account_id").agg(
         F.sum("rows").alias("total_usage_events"),
         F.sum("count_sum").alias("_count_sum"),
         F.sum("count_n").alias("_count_n"),
@@ -283,7 +271,16 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
         F.sum("beta_n").alias("_beta_n"),
         F.coalesce(F.sum("secs"), F.lit(0)).alias("_secs"),
         F.count_distinct(day).alias("_days"),
-        F.max(day).alias("_last_day"),
+        F.max(day).alias("_last_day"))
+
+
+def _usage_windows(rolled: DataFrame, keys: list[str], recent_start: Column,
+                   prior_start: Column) -> DataFrame:
+    """Usage aggregates over the recent and prior windows of an as-of date."""
+    day = F.col("usage_date")
+    recent = day >= recent_start
+    prior = (day >= prior_start) & (day < recent_start)
+    return rolled.groupBy(*keys, "account_id").agg(
         F.sum(F.when(recent, F.col("rows"))).alias("recent_usage_events"),
         F.count_distinct(F.when(recent, F.col("feature_name"))).alias("_recent_features"),
         F.coalesce(F.sum(F.when(recent, F.col("secs"))), F.lit(0)).alias("_recent_secs"),
@@ -291,15 +288,38 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
         F.count_distinct(F.when(recent, day)).alias("_recent_days"),
         F.sum(F.when(prior, F.col("rows"))).alias("_prior_rows"),
         F.coalesce(F.sum(F.when(prior, F.col("secs"))), F.lit(0)).alias("_prior_secs"),
-        F.count_distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features"),
-    )
+        F.count_distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features"))
+
+
+def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
+                     window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
+    """All-time and recent engagement features per account.
+
+    With ``dates`` (and ``as_of="as_of_date"``) the date-independent part is
+    computed once per account, and only rollup rows that can fall in some
+    date's recent or prior window are fanned out over the dates.
+    """
+    t, recent_start, prior_start = _cutoffs(as_of, window)
+    rolled = attributed_usage_rollup(usage, subscriptions)
+    keys = _keys(as_of)
+    if dates is None:
+        agg = _usage_static(rolled, keys).join(
+            _usage_windows(rolled, keys, recent_start, prior_start), keys + ["account_id"])
+    else:
+        rolled = materialize(rolled)
+        earliest = min(as_date(d) for d in dates) - _dt.timedelta(days=2 * window)
+        static = with_as_of_dates(_usage_static(rolled, []), dates)
+        windows = _usage_windows(
+            with_as_of_dates(rolled.where(F.col("usage_date") >= F.lit(earliest)), dates),
+            keys, recent_start, prior_start)
+        agg = static.join(windows, keys + ["account_id"], "left")
     has_recent = F.col("recent_usage_events").isNotNull()
     has_prior = F.col("_prior_rows").isNotNull()
     minutes = round_half_even(F.col("_secs") / 60.0, 2)
     recent_minutes = F.when(has_recent, round_half_even(F.col("_recent_secs") / 60.0, 2))
     recent_features = F.when(has_recent, F.col("_recent_features"))
     out = agg.select(
-        *_keys(as_of), "account_id", "total_usage_events",
+        *keys, "account_id", "total_usage_events",
         safe_divide(F.col("_count_sum"), F.col("_count_n"), None).alias("avg_usage_count"),
         "unique_features_used", "total_errors",
         safe_divide(F.col("_beta_true"), F.col("_beta_n"), None).alias("beta_feature_ratio"),
