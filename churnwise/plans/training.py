@@ -78,8 +78,8 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
     table = feature_table(spark, data_dir)
-    prep = Prepared(table)
-    names = prep.features
+    # the correlation filter's default input is the whole feature table
+    names = selected_features(table)
     scaled = standardize(table, names)
     data = models.balanced_weights(scaled)
     total_weight = data.agg(F.sum(models.WEIGHT)).first()[0]
