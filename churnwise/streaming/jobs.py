@@ -9,12 +9,9 @@ repeating rows.  Tests drive them with ``availableNow`` triggers.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnwise.operators import models
 from churnwise.plans.scoring import parsed_requests, request_records, serving_model, with_defaults
@@ -77,20 +74,12 @@ def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None
 USAGE_COLUMNS = [f.name for f in RAW_SCHEMAS["feature_usage"]]
 
 
-def _first_in_file_order(key, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a usage line only when it comes earlier in file order than every
-    line already kept for its id."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["source_file", "source_line"], kind="mergesort")
-    best = frame.iloc[[0]]
-    candidate = (str(best["source_file"].iloc[0]), int(best["source_line"].iloc[0]))
-    if state.exists:
-        kept_file, kept_line = state.get
-        if (kept_file, int(kept_line)) <= candidate:
-            return
-    state.update(candidate)
-    yield best[USAGE_COLUMNS]
+def _batch_writer(folder: str):
+    """Write each micro-batch into its own folder, replacing it if the batch
+    is replayed after a failure, so output is written exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(join_path(folder, f"batch={batch_id}"))
+    return write
 
 
 def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -98,26 +87,41 @@ def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None =
     """Ingest usage lines as they land; the stored usage keeps the first line
     per usage_id in file order, however lines are split into arrivals.
 
-    Stream state per id holds the earliest (file, line) kept, so repeats are
-    dropped before they reach the sink; should an earlier line arrive after a
-    later one, both are stored and reading keeps the first.  A small stats
-    table records rows read, stored and dropped per run.
+    A streaming aggregation keeps, per id, the earliest (file, line) row seen
+    so far (``min`` of a struct led by the file position) in the state store;
+    each micro-batch appends the ids whose earliest row changed, and reading
+    keeps the first row per id.  A small stats table records rows read and
+    stored per run; the difference is the repeats dropped.
     """
     store = store or store_root(spark)
     source = source or data_dir
     folder = _stream_folder(store, "usage", f"{source}|{pattern}")
     schema = RAW_SCHEMAS["feature_usage"]
     stream = _file_stream(spark, source, "feature_usage", pattern)
-    kept = stream.groupBy("usage_id").applyInPandasWithState(
-        _first_in_file_order, outputStructType=schema,
-        stateStructType="source_file string, source_line long",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    q = _run(kept.writeStream.format("parquet").outputMode("append"),
-             join_path(folder, "checkpoint"), join_path(folder, "data"))
+    rest = [c for c in USAGE_COLUMNS if c not in ("usage_id", "source_file", "source_line")]
+    best = stream.groupBy("usage_id").agg(
+        F.min(F.struct("source_file", "source_line", *rest)).alias("_first")) \
+        .select("usage_id", "_first.*").select(*USAGE_COLUMNS)
+    data = join_path(folder, "data")
+    q = best.writeStream.outputMode("update").foreachBatch(_batch_writer(data)) \
+        .option("checkpointLocation", join_path(folder, "checkpoint")) \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
     read_rows = sum(int(p.get("numInputRows", 0)) for p in (q.recentProgress or []))
-    stored = spark.read.schema(schema).parquet(join_path(folder, "data"))
-    stats = stored.agg(F.count(F.lit(1)).alias("rows_stored")).select(
+    stored = spark.read.schema(schema).parquet(data) if runs_exist(spark, data) \
+        else spark.createDataFrame([], schema)
+    first = keep_first_per_key(stored.select(*USAGE_COLUMNS), "usage_id",
+                               ["source_file", "source_line"])
+    stats = first.agg(F.count(F.lit(1)).alias("rows_stored")).select(
         F.current_timestamp().alias("run_at"), F.lit(read_rows).cast("long").alias("rows_read"),
         "rows_stored")
     stats.write.mode("append").parquet(join_path(folder, "stats"))
-    return keep_first_per_key(stored, "usage_id", ["source_file", "source_line"])
+    return first
+
+
+def runs_exist(spark: SparkSession, path: str) -> bool:
+    from churnwise.sources.runs import path_exists
+
+    return path_exists(spark, path)
