@@ -121,10 +121,14 @@ def drift_report_details(spark: SparkSession, data_dir: str, path: str | None =
     """A saved drift report (the latest, or ``path``) as one row per feature;
     empty when none exists.  When the store holds no report yet, the drift
     check is run once on ``data_dir`` to produce it."""
+    from churnwise.sources.runs import path_exists
+
     store = store or store_root(spark)
     if path is None:
         path = reports.latest_report_path(spark, store)
         if path is None and data_dir is not None:
             detect_feature_drift(spark, data_dir, store=store)
             path = reports.latest_report_path(spark, store)
+    elif not path_exists(spark, path):
+        path = None
     return reports.read_drift_report_details(spark, path)

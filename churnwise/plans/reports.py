@@ -285,3 +285,14 @@ def scenario_summary(spark: SparkSession, data_dir: str, **profile) -> DataFrame
              .when(F.col("_mean").isNotNull(), "low"))
     return agg.select("matches", round_half_even(F.col("_mean"), 4).alias("mean_probability"),
                       "high_risk", "churned", level.alias("level"))
+
+
+def segment_match_count(spark: SparkSession, data_dir: str, plan: str = "Pro",
+                        industry: str = "FinTech") -> DataFrame:
+    """How many accounts of the feature table have a plan tier and industry
+    (exact text), as the segment size shown beside a scenario."""
+    acc = ChurnTables(spark, data_dir).accounts.where(
+        (F.col("plan_tier") == plan) & (F.col("industry") == industry)).select("account_id")
+    matched = feature_table(spark, data_dir).select("account_id").join(acc, "account_id", "inner")
+    return matched.agg(F.count(F.lit(1)).alias("matches")).select(
+        F.lit(plan).alias("plan_tier"), F.lit(industry).alias("industry"), "matches")

@@ -43,6 +43,7 @@ OTHER_JOBS = {
     "score_classification_metrics": modeling.score_classification_metrics,
     "class_weights": modeling.class_weights,
     "facet_values": reports.facet_values,
+    "segment_match_count": reports.segment_match_count,
 }
 
 
