@@ -447,12 +447,15 @@ def add_interaction_features(filled: DataFrame, keys: list[str] | None = None) -
     minutes, tickets = F.col("total_usage_minutes"), F.col("ticket_count")
     joined = (filled.join(F.broadcast(maxima), keys, "inner") if keys
               else filled.crossJoin(F.broadcast(maxima)))
+    def scaled(x, m):
+        # x / (M + 1); M + 1 is 0 only if every value is -1, which gives null
+        return F.try_divide(x.cast("double"), (F.col(m) + 1).cast("double"))
+
     out = joined.withColumns({
         "frustration_score": round_half_even(
-            (1 - minutes / (F.col("_m_minutes") + 1)) * tickets / (F.col("_m_tickets") + 1), 4),
+            (1 - scaled(minutes, "_m_minutes")) * scaled(tickets, "_m_tickets"), 4),
         "revenue_risk_score": round_half_even(
-            F.col("avg_mrr") / (F.col("_m_mrr") + 1)
-            * (1 - clip(F.col("usage_trend_ratio"), 0, 1)), 4),
+            scaled(F.col("avg_mrr"), "_m_mrr") * (1 - clip(F.col("usage_trend_ratio"), 0, 1)), 4),
         "tickets_per_tenure_day": round_half_even(
             tickets / divisor_or_one(F.col("tenure_days")), 6),
         "usage_per_seat": round_half_even(minutes / divisor_or_one(F.col("seats")), 2),
