@@ -3,8 +3,8 @@
 Every model is an ``ml.Pipeline`` whose first stage assembles the model's
 ordered feature list, so the list travels with the saved model and scoring
 aligns any table to it.  Training input is hash-partitioned on the key into
-a fixed number of partitions and sorted within them, so seeded learners see
-the same rows in the same places on every run.
+a number of partitions set by its row count and sorted within them, so
+seeded learners see the same rows in the same places on every run.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from churnwise.operators.selection import class_weights
 
 LABEL = "churn_flag"
 WEIGHT = "weight"
-TRAIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 50_000
+MAX_TRAIN_PARTITIONS = 2_000
 
 # Learner settings of the project's three candidate models.
 FOREST = {"numTrees": 300, "maxDepth": 5, "minInstancesPerNode": 5,
@@ -39,8 +40,14 @@ CANDIDATES = ["boosted_trees", "random_forest", "logistic_regression"]
 
 
 def stable_partitions(df: DataFrame, key: str = "account_id",
-                      partitions: int = TRAIN_PARTITIONS) -> DataFrame:
-    """Fixed hash partitioning on the key, sorted within partitions."""
+                      partitions: int | None = None) -> DataFrame:
+    """Hash partitioning on the key into a number of partitions set by the row
+    count (about 50,000 rows each), sorted within partitions: the same rows
+    always land in the same places, and small tables are not spread over
+    many tiny tasks that iterative learners would schedule hundreds of times."""
+    if partitions is None:
+        rows = df.count()
+        partitions = max(1, min(MAX_TRAIN_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
