@@ -33,6 +33,10 @@ FOREST = {"numTrees": 300, "maxDepth": 5, "minInstancesPerNode": 5,
           "featureSubsetStrategy": "sqrt", "seed": 42}
 BOOSTED = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "subsamplingRate": 0.8,
            "featureSubsetStrategy": "0.8", "minInfoGain": 0.0, "seed": 42}
+# Execution setting of the forest (it does not change the model): keep each
+# row's node ids on the executors instead of shipping the trees each level.
+# Boosted trees are shallow and rebuilt every round, where this costs more.
+TREE_EXECUTION = {"cacheNodeIds": True}
 LOGISTIC_C = 0.5
 LOGISTIC_MAX_ITER = 1000
 
@@ -80,7 +84,7 @@ def estimator(kind: str, features: list[str], n_rows_weight: float | None = None
     o = overrides or {}
     if kind == "random_forest":
         learner = RandomForestClassifier(labelCol=LABEL, weightCol=WEIGHT,
-                                         **{**FOREST, **o})
+                                         **{**FOREST, **TREE_EXECUTION, **o})
         return Pipeline(stages=[assemble, learner])
     if kind == "boosted_trees":
         learner = GBTClassifier(labelCol=LABEL, weightCol=WEIGHT, **{**BOOSTED, **o})
@@ -102,12 +106,22 @@ def weighted(kind: str, train: DataFrame) -> DataFrame:
 
 def fit(kind: str, train: DataFrame, features: list[str],
         overrides: dict | None = None) -> PipelineModel:
-    """Fit a candidate on the training rows (key, label and features)."""
+    """Fit a candidate on the training rows (key, label and features).
+
+    The prepared rows are persisted for the fit, since the learners pass
+    over them many times, and released afterwards.
+    """
+    from pyspark import StorageLevel
+
     data = stable_partitions(weighted(kind, aligned(train, features, ["account_id", LABEL])))
-    total_weight = None
-    if kind == "logistic_regression":
-        total_weight = data.agg(F.sum(WEIGHT)).first()[0]
-    return estimator(kind, features, total_weight, overrides).fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total_weight = None
+        if kind == "logistic_regression":
+            total_weight = data.agg(F.sum(WEIGHT)).first()[0]
+        return estimator(kind, features, total_weight, overrides).fit(data)
+    finally:
+        data.unpersist()
 
 
 def model_features(model: PipelineModel) -> list[str]:
