@@ -79,12 +79,6 @@ def _feature_list(spark, features: list[str]) -> DataFrame:
                                  "feature string, ordinal int")
 
 
-def _finish(summary: DataFrame, stat: str, p: str) -> DataFrame:
-    return summary.select(
-        "feature", round_half_even(F.col(stat), 4).alias("statistic"),
-        round_half_even(F.col(p), 4).alias("p_value"),
-        (F.col(p) < 0.05).alias("drift_detected"))
-
 
 def ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
              significance: float = 0.05) -> DataFrame:

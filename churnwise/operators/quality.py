@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.sources.schemas import (
-    FOREIGN_KEYS, INDUSTRIES, PLAN_CODES, PRIMARY_KEYS, RAW_SCHEMAS, REFERRAL_SOURCES,
+    FOREIGN_KEYS, INDUSTRIES, PLAN_CODES, PRIMARY_KEYS, REFERRAL_SOURCES,
 )
 
 # Allowed values of the categorical columns, compared exactly.
@@ -112,17 +112,3 @@ def column_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Null and rule-violation counts for every column of the raw tables."""
     parts = [column_checks_of(name, tables[name]) for name in PRIMARY_KEYS if name in tables]
     return reduce(DataFrame.unionByName, parts)
-
-
-def row_count_check(expected: dict[str, int], actual: dict[str, int | None]) -> list[tuple]:
-    """Rows of (table, expected, actual, ok); a missing table counts as 0 rows."""
-    out = []
-    for name in expected:
-        got = actual.get(name) or 0
-        out.append((name, int(expected[name]), int(got), int(expected[name]) == int(got)))
-    return out
-
-
-def empty_like(spark, table: str) -> DataFrame:
-    """An empty table with a raw table's schema."""
-    return spark.createDataFrame([], RAW_SCHEMAS[table])

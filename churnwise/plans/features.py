@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from churnwise.operators import features as feat
 from churnwise.session import join_path, store_root
 from churnwise.sources.raw import ChurnTables
-from churnwise.sources.schemas import FEATURES
 
 
 FEATURE_INPUTS = ["accounts", "subscriptions", "feature_usage", "support_tickets"]
@@ -176,8 +175,6 @@ def top_revenue_at_risk(spark: SparkSession, data_dir: str, k: int = 20,
                          "usage_trend_ratio", "revenue_risk_score")
 
 
-FEATURE_NAMES = FEATURES
-
 
 def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated usage summed per (subscription, day, feature): the exact

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import quality
 from churnwise.session import join_path, store_root
 from churnwise.sources.raw import CLEANERS, ChurnTables, read_raw
-from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS
+from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +146,3 @@ def account_segment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("churn_rate", round_half_even(
         F.col("churned_count") / F.col("account_count"), 4))
 
-
-RAW_TABLE_NAMES = list(RAW_SCHEMAS)

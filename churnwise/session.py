@@ -7,7 +7,6 @@ the shared folder where jobs persist tables, models and reports.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -86,14 +85,6 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or bare path, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
 
 def materialize(df):
     """Compute ``df`` once for several consumers.
