@@ -239,21 +239,22 @@ def apply_feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "record_index", "feature", "value")
 
 
-def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Parsed scoring records scored with the serving model (request rule)."""
     keep = ["request_id", "record_index"]
     records = request_records(parsed_requests(ChurnTables(spark, data_dir).scoring_requests))
-    model = serving_model(spark, data_dir)
+    model = serving_model(spark, data_dir, store)
     return models.request_scores(models.probabilities(model, with_defaults(records, keep),
                                                       keep), keep)
 
 
-def score_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_batch_summary(spark: SparkSession, data_dir: str,
+                        store: str | None = None) -> DataFrame:
     """Per accepted batch request: customers scored and high-risk customers."""
     keep = ["request_id", "record_index"]
     parsed = parsed_requests(ChurnTables(spark, data_dir).scoring_requests)
     batches = parsed.where(F.col("accepted") & (F.col("channel") == "batch"))
-    model = serving_model(spark, data_dir)
+    model = serving_model(spark, data_dir, store)
     records = request_records(batches)
     scored = models.request_scores(models.probabilities(model, with_defaults(records, keep),
                                                         keep), keep)
