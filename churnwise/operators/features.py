@@ -258,10 +258,9 @@ def attributed_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataF
             .where(F.col("account_id").isNotNull()))
 
 
-def _usage_static(rolled: DataFrame, keys: list[str]) -> DataFrame:
+def _usage_static(day: Column) -> list[Column]:
     """Usage aggregates that do not depend on the as-of date."""
-    day = F.col("usage_date")
-    return rolled.groupBy(*keys, "account_id").agg(
+    return [
         F.sum("rows").alias("total_usage_events"),
         F.sum("count_sum").alias("_count_sum"),
         F.sum("count_n").alias("_count_n"),
@@ -271,16 +270,14 @@ def _usage_static(rolled: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("beta_n").alias("_beta_n"),
         F.coalesce(F.sum("secs"), F.lit(0)).alias("_secs"),
         F.count_distinct(day).alias("_days"),
-        F.max(day).alias("_last_day"))
+        F.max(day).alias("_last_day")]
 
 
-def _usage_windows(rolled: DataFrame, keys: list[str], recent_start: Column,
-                   prior_start: Column) -> DataFrame:
+def _usage_windows(day: Column, recent_start: Column, prior_start: Column) -> list[Column]:
     """Usage aggregates over the recent and prior windows of an as-of date."""
-    day = F.col("usage_date")
     recent = day >= recent_start
     prior = (day >= prior_start) & (day < recent_start)
-    return rolled.groupBy(*keys, "account_id").agg(
+    return [
         F.sum(F.when(recent, F.col("rows"))).alias("recent_usage_events"),
         F.count_distinct(F.when(recent, F.col("feature_name"))).alias("_recent_features"),
         F.coalesce(F.sum(F.when(recent, F.col("secs"))), F.lit(0)).alias("_recent_secs"),
@@ -288,7 +285,7 @@ def _usage_windows(rolled: DataFrame, keys: list[str], recent_start: Column,
         F.count_distinct(F.when(recent, day)).alias("_recent_days"),
         F.sum(F.when(prior, F.col("rows"))).alias("_prior_rows"),
         F.coalesce(F.sum(F.when(prior, F.col("secs"))), F.lit(0)).alias("_prior_secs"),
-        F.count_distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features"))
+        F.count_distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features")]
 
 
 def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
@@ -302,16 +299,17 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
     t, recent_start, prior_start = _cutoffs(as_of, window)
     rolled = attributed_usage_rollup(usage, subscriptions)
     keys = _keys(as_of)
+    day = F.col("usage_date")
     if dates is None:
-        agg = _usage_static(rolled, keys).join(
-            _usage_windows(rolled, keys, recent_start, prior_start), keys + ["account_id"])
+        agg = rolled.groupBy(*keys, "account_id").agg(
+            *_usage_static(day), *_usage_windows(day, recent_start, prior_start))
     else:
         rolled = materialize(rolled)
         earliest = min(as_date(d) for d in dates) - _dt.timedelta(days=2 * window)
-        static = with_as_of_dates(_usage_static(rolled, []), dates)
-        windows = _usage_windows(
-            with_as_of_dates(rolled.where(F.col("usage_date") >= F.lit(earliest)), dates),
-            keys, recent_start, prior_start)
+        static = with_as_of_dates(rolled.groupBy("account_id").agg(*_usage_static(day)), dates)
+        windows = (with_as_of_dates(rolled.where(day >= F.lit(earliest)), dates)
+                   .groupBy(*keys, "account_id")
+                   .agg(*_usage_windows(day, recent_start, prior_start)))
         agg = static.join(windows, keys + ["account_id"], "left")
     has_recent = F.col("recent_usage_events").isNotNull()
     has_prior = F.col("_prior_rows").isNotNull()
