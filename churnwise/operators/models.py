@@ -28,7 +28,7 @@ WEIGHT = "weight"
 ROWS_PER_PARTITION = 50_000
 MAX_TRAIN_PARTITIONS = 2_000
 
-# Learner settings of the project's three candidate models.
+# Learner settings of the three candidate churn models.
 FOREST = {"numTrees": 300, "maxDepth": 5, "minInstancesPerNode": 5,
           "featureSubsetStrategy": "sqrt", "seed": 42}
 BOOSTED = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "subsamplingRate": 0.8,
