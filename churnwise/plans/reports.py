@@ -138,11 +138,24 @@ def risk_list_export(spark: SparkSession, data_dir: str, risk_levels=None, indus
     path = join_path(store, "exports", f"risk_list_{unique_suffix()}")
     display = rows.orderBy("position").select(
         *[F.col(dst).alias(head) for _, dst, head in EXPORT_COLUMNS])
-    display.coalesce(1).write.option("header", True).option("quote", '"') \
-        .option("escape", '"').mode("error").csv(path)
+    # one file in list order; padding kept and special characters quoted so
+    # every text reads back unchanged
+    (display.coalesce(1).write.option("header", True).option("quote", '"')
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).mode("error").csv(path))
     return rows.drop("position")
 
 
+def risk_list_path(spark: SparkSession, store: str | None = None) -> str | None:
+    """The newest exported risk list folder, if any."""
+    from churnwise.sources.reports import _list_dirs
+
+    store = store or store_root(spark)
+    dirs = [d for d in _list_dirs(spark, join_path(store, "exports"))
+            if d.rstrip("/").rsplit("/", 1)[-1].startswith("risk_list_")]
+    return dirs[-1] if dirs else None
+
+
 def facet_values(spark: SparkSession, data_dir: str, plan: str = "Pro",
                  industry: str = "FinTech") -> DataFrame:
     """Labelled accounts within a plan and industry, with the sorted industries
