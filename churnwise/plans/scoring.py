@@ -93,9 +93,13 @@ def serving_model(spark: SparkSession, data_dir: str, store: str | None = None,
     info = registry.latest_model(ChurnTables(spark, data_dir).model_runs).first()
     if info is None:
         raise LookupError("the run history registers no model version")
-    path = join_path(store, "models", f"{info['run_id']}_{_fingerprint(data_dir)}")
-    if runs.path_exists(spark, join_path(path, "metadata")):
-        return PipelineModel.load(path)
+    from churnwise.session import unique_suffix
+    from churnwise.sources import store as stored
+
+    folder = join_path(store, "models", f"{info['run_id']}_{_fingerprint(data_dir)}")
+    found = stored.complete_copy(spark, folder, "_complete/_SUCCESS")
+    if found is not None:
+        return PipelineModel.load(found)
     ft = table if table is not None else feature_table(spark, data_dir)
     features = list(info["feature_names"] or FEATURES)
     kind, overrides = models.registered_kind(models.params_of(info["params"]))
@@ -103,8 +107,11 @@ def serving_model(spark: SparkSession, data_dir: str, store: str | None = None,
     train = ft.join(split.where(F.col("split") == "train").select("account_id"), "account_id",
                     "left_semi")
     model = models.fit(kind, train, features, overrides)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    # each fit saves its own copy; readers take only copies marked complete
+    path = join_path(folder, unique_suffix())
+    model.write().save(path)
+    stored.mark_complete(spark, path)
+    return model
 
 
 def _account_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

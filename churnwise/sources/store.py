@@ -56,19 +56,23 @@ def code_fingerprint(modules: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def complete_copy(spark: SparkSession, folder: str) -> str | None:
-    """A fully written copy under ``folder``, if any."""
+def complete_copy(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """A fully written copy under ``folder`` (one holding ``marker``), if any."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return None
+    jvm = spark.sparkContext._jvm
     for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        if st.isDirectory():
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                return st.getPath().toString()
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
+            return st.getPath().toString()
     return None
 
 
+def mark_complete(spark: SparkSession, path: str, marker: str = "_complete") -> None:
+    """Write a completion marker inside ``path`` after everything else."""
+    spark.range(1).write.mode("overwrite").parquet(join_path(path, marker))
+
+
 def stored_or_built(spark: SparkSession, folder: str, build: Callable[[], DataFrame],
                     partition_by: list[str] | None = None) -> DataFrame:
     """Read the stored copy under ``folder``, or build, store and read it."""
