@@ -26,3 +26,15 @@ def test_versions_and_skip(spark, sf0001, scratch_dir):
     history = spark.read.parquet(history_path(store))
     assert history.where(F.col("run_name") == "no_drift_skipped")\
         .where(F.col("start_time") > F.lit(dt.datetime(2026, 1, 1))).count() == 1
+
+
+def test_promotion_requires_strict_improvement(spark):
+    from churnwise.operators.registry import promotion_decision
+
+    champion = spark.createDataFrame([("r1", 0.6352)], "run_id string, auc double")
+    tie = promotion_decision(champion, 0.6352).first()
+    assert (tie["improvement"], tie["promoted"]) == (0.0, False)
+    better = promotion_decision(champion, 0.63525).first()
+    assert better["challenger_auc"] == 0.6352 and better["promoted"] is False
+    win = promotion_decision(champion, 0.7).first()
+    assert (win["improvement"], win["promoted"]) == (0.0648, True)
