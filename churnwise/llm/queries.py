@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, near_duplicates, quality_rules
+from churnwise.llm import decontamination, near_duplicates, quality_rules, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document; one document of each group is kept."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat an earlier document."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
