@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, near_duplicates, quality_rules, repeated_passages
+from churnwise.llm import decontamination, near_duplicates, packing, quality_rules, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier document."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
