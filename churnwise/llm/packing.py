@@ -17,7 +17,7 @@ each on its own.  Rows need a fixed order within partitions, as files have.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,31 +36,37 @@ BLOCK_TOKENS = 1_000_000
 SEQUENCE, SENTENCE, WITHIN = 8, 2, 24
 
 
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places.sort(kind="stable")
+    return places[np.diff(places, prepend=-1) > 0]
+
+
 def possible_cuts(total: int, documents: np.ndarray, sentences: np.ndarray,
                   length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Places where ``total`` tokens may be cut, from 0 to the end, and the cost of a cut there."""
     # Cuts within sentences: where no sentence ends for long, and before the last
     # end, so that the rest can be made of powers of two.
     powers = 2 ** np.arange(length.bit_length())
-    rest = np.unique(np.concatenate([powers, (powers[:, None] + powers).ravel()]))
-    marks = np.unique(np.concatenate([[0], documents, sentences, total - rest[rest < total], [total]])).astype(np.int64)
+    rest = np.concatenate([powers, (powers[:, None] + powers).ravel(), [0, total]])
+    marks = _distinct(np.concatenate([documents, sentences, total - rest[rest <= total]]).astype(np.int64))
     wide = np.flatnonzero(np.diff(marks) > length // 4)
     more = [np.arange(marks[i], marks[i + 1], length // 8) for i in wide]
-    marks = np.unique(np.concatenate([marks, *more]))
+    marks = _distinct(np.concatenate([marks, *more]))
     penalty = np.full(len(marks), WITHIN + SEQUENCE)
-    penalty[np.isin(marks, sentences)] = SENTENCE + SEQUENCE
-    penalty[np.isin(marks, documents)] = SEQUENCE
+    penalty[np.searchsorted(marks, sentences)] = SENTENCE + SEQUENCE
+    penalty[np.searchsorted(marks, documents)] = SEQUENCE
     return marks, penalty
 
 
 def cheapest_cuts(marks: np.ndarray, penalty: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """The ends of sequences, among ``marks``, with the least padding and penalties."""
     # Earlier marks at a distance of a power of two, from which no padding is due.
-    exact: dict[int, list[int]] = {}
+    exact: dict[int, list[int]] = defaultdict(list)
     for power in 2 ** np.arange(length.bit_length()):
         at = np.searchsorted(marks, marks - power)
-        for i in np.flatnonzero((marks >= power) & (marks[at] == marks - power)).tolist():
-            exact.setdefault(i, []).append(int(at[i]))
+        same = np.flatnonzero((marks >= power) & (marks[at] == marks - power))
+        for i, j in zip(same.tolist(), at[same].tolist()):
+            exact[i].append(j)
     place, extra = marks.tolist(), penalty.tolist()
     cost, before = [0] * len(place), [0] * len(place)
     queue = deque([(0, 0, 0)])  # cost plus place, place, index; costs rise to the right
@@ -70,9 +76,10 @@ def cheapest_cuts(marks: np.ndarray, penalty: np.ndarray, length: int = LENGTH)
             queue.popleft()
         best, _, origin = queue[0]
         best += length - here
-        for j in exact.get(i, ()):
-            if cost[j] < best:
-                best, origin = cost[j], j
+        if i in exact:
+            for j in exact[i]:
+                if cost[j] < best:
+                    best, origin = cost[j], j
         cost[i], before[i] = best + extra[i], origin
         value = cost[i] + here
         while queue and queue[-1][0] >= value:
@@ -125,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id",
                            pa.concat_arrays([p[3] for p in parts]), sequence)
 
         for batch in batches:
-            for part in W.slices(batch, limit=4 << 20):
+            for part in W.slices(batch, limit=12 << 20):
                 parts.append((*text_ids(encoder, part.column(1), END_ID), part.column(0)))
                 size += len(parts[-1][0])
                 if size >= BLOCK_TOKENS:

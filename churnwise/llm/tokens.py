@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ def tokenizer_json(path: str | None, name: str) -> str:
 class WordTokenizer:
     """Encodes texts word by word and keeps what it has seen.
 
-    For tokenizers that drop white space and split at it before anything else,
-    a text's ids are those of its words in order.  A corpus has far fewer
+    For tokenizers that drop white space, and split at it and between letters and
+    marks before anything else, a text's ids are those of its words in order.  A corpus has far fewer
     distinct words than words.  ``limit`` bounds the kept words.
     """
 
-    def __init__(self, content: str, limit: int = 1_500_000):
+    def __init__(self, content: str, limit: int = 3_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -33,34 +34,52 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.start = np.zeros(1, np.int64)  # of each kept word in ids, and the end of the last
+        self.codes = np.zeros(0, np.uint64)  # of the kept words, sorted
+        self.place = np.zeros(0, np.int64)  # of each of them in start
+        self.start = np.zeros(1, np.int64)  # of each word in ids, and the end of the last
         self.ids = np.zeros(0, np.uint32)
 
+    def _learn(self, codes: np.ndarray, texts: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        place = np.arange(len(found)) + len(self.start) - 1
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        codes = np.concatenate([self.codes, codes])
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.place = codes[order], np.concatenate([self.place, place])[order]
+
     def encode(self, words: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each word has."""
         codes, first, inverse = np.unique(words.code, return_index=True, return_inverse=True)
-        keys = codes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        if len(self.place) + len(new) > self.limit and self.place:
+        if len(self.codes) + len(codes) > self.limit:
             self._clear()
-            new = list(range(len(keys)))
-        if new:
-            found = self.tokenizer.encode_batch_fast(
-                [words.string(first[i]).decode("utf-8", "replace") for i in new], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            at = len(self.place)
-            self.place.update((keys[i], at + k) for k, i in enumerate(new))
-            sizes = np.cumsum([len(x) for x in ids])
-            self.start = np.concatenate([self.start, self.start[-1] + sizes])
-            self.ids = np.concatenate([self.ids, np.array([t for x in ids for t in x], dtype=np.uint32)])
-        place = np.fromiter((self.place[key] for key in keys), np.int64, len(keys))[inverse]
-        start, size = self.start[place], self.start[place + 1] - self.start[place]
+        at = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), dtype=bool)
+        inside = at < len(self.codes)
+        new[inside] = self.codes[at[inside]] != codes[inside]
+        if new.any():
+            self._learn(codes[new], [words.string(i).decode("utf-8", "replace") for i in first[new]])
+        place = self.place[np.searchsorted(self.codes, codes)][inverse]
+        start = self.start[place]
+        size = self.start[place + 1] - start
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
         return self.ids[np.repeat(start - ends + size, size) + np.arange(total)], size
 
 
+_STOPS = np.isin(np.arange(256), np.frombuffer(b".,!?;:", np.uint8))
+_PLAIN = W.byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+
+
+def _last_stops(data: np.ndarray) -> np.ndarray:
+    """Places of single marks between a letter or digit and white space.
+
+    Tokenizers that part letters from marks encode both alike apart and together.
+    """
+    return np.flatnonzero(_STOPS[data[1:-1]] & _PLAIN[data[:-2]] & ~W.SPACED[data[2:]]) + 1
+
+
 def word_tokenizer(content: str, _kept: dict = {}) -> WordTokenizer:
     """The process's tokenizer for a tokenizer file, so that later tasks know earlier words."""
     key = hash(content)
@@ -72,7 +91,7 @@ def word_tokenizer(content: str, _kept: dict = {}) -> WordTokenizer:
 
 def text_ids(tokenizer: WordTokenizer, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of some texts with ``end`` after each, the texts' bounds, and the ends of sentences."""
-    words = W.scan(texts, W.SPACED, lower=False)
+    words = W.scan(texts, W.SPACED, lower=False, split=_last_stops)
     n = len(words.first) - 1
     ids, size = tokenizer.encode(words)
     after = np.concatenate([[0], np.cumsum(size)])

@@ -8,7 +8,7 @@ words have equal codes; two different words share one with a chance of 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,14 +105,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - low
 
 
-def scan(column: pa.Array, letters: np.ndarray = SPACED, lower: bool = True) -> Words:
-    """Find every word of every text; ``lower`` makes A-Z equal to a-z."""
+def scan(column: pa.Array, letters: np.ndarray = SPACED, lower: bool = True,
+         split: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """Find every word of every text; ``lower`` makes A-Z equal to a-z.
+
+    ``split`` takes all bytes and gives places where another word begins at once.
+    """
     data, text_start = text_bytes(column)
     n = len(data)
     codes = _BYTE_CODES.copy()
     if lower:
         codes[0x41:0x5B] = codes[0x61:0x7B]
     inner = text_start[(text_start > 0) & (text_start < n)]
+    if split:
+        inner = np.concatenate([inner, split(data)])
     starts, ends, found = [], [], []
     at = 0
     while at < n:

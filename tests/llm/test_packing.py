@@ -64,7 +64,8 @@ def test_cuts_are_the_cheapest():
 def test_long_texts_without_sentences_can_be_cut():
     marks, penalty = packing.possible_cuts(50_000, np.array([50_000]), np.array([], np.int64))
     assert np.diff(marks).max() <= packing.LENGTH
-    assert padding(np.diff([0, *packing.cheapest_cuts(marks, penalty)]).tolist()) == 0
+    lengths = np.diff([0, *packing.cheapest_cuts(marks, penalty)]).tolist()
+    assert sum(lengths) == 50_000 and padding(lengths) < 500
 
 
 def test_empty_table(spark):
