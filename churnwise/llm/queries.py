@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, near_duplicates, packing, quality_rules, repeated_passages
+from churnwise.llm import decontamination, language_model, near_duplicates, packing, quality_rules, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log chances of each document by a model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(_table(spark, data_dir, "documents"), held_out)

@@ -39,12 +39,16 @@ class WordTokenizer:
         self.start = np.zeros(1, np.int64)  # of each word in ids, and the end of the last
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, codes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        place = np.arange(len(found)) + len(self.start) - 1
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+    def _learn(self, codes: np.ndarray, words: W.Words, first: np.ndarray) -> None:
+        ids, sizes = [self.ids], []
+        for low in range(0, len(first), 10_000):  # what the tokenizer returns takes far more room than the ids
+            texts = [words.string(i).decode("utf-8", "replace") for i in first[low:low + 10_000]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        place = np.arange(len(first)) + len(self.start) - 1
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate(ids)
         codes = np.concatenate([self.codes, codes])
         order = np.argsort(codes, kind="stable")
         self.codes, self.place = codes[order], np.concatenate([self.place, place])[order]
@@ -59,7 +63,7 @@ class WordTokenizer:
         inside = at < len(self.codes)
         new[inside] = self.codes[at[inside]] != codes[inside]
         if new.any():
-            self._learn(codes[new], [words.string(i).decode("utf-8", "replace") for i in first[new]])
+            self._learn(codes[new], words, first[new])
         place = self.place[np.searchsorted(self.codes, codes)][inverse]
         start = self.start[place]
         size = self.start[place + 1] - start
