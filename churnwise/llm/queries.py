@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, language_model, near_duplicates, packing, quality_rules, repeated_passages
+from churnwise.llm import decontamination, edited_counts, language_model, near_duplicates, packing, quality_rules, repeated_passages, url_filter
+
+#: Hosts and paths, with all subdomains, that are settled by hand; the longest rule wins.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +58,14 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log chances of each document by a model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by the character models."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, keep=("page_id",))
+
+
+def count_masked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document before and after personal data are masked."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return edited_counts.with_edited_counts(docs, edited_counts.masking_edits(F.col("text"))).select("doc_id", "counts.*")
