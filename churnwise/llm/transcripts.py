@@ -30,15 +30,15 @@ _ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names}
 _MARKER = re.compile(r"^\s*(?:#+\s*|[<\[(*]{1,2}\s*)?(" + "|".join(sorted(_ROLE_OF, key=len, reverse=True))
                      + r")\s*(?:[>\])*]{1,2}\s*:?|:\**|(?<=\w)\s*$)\s*", re.IGNORECASE)
 #: Values of each feature: marker, length, ending, empty line before.
-SIZES = (4, 4, 4, 3)
+SIZES = (4, 4, 4, 2)
 
 
 def line_features(lines: list[str]) -> tuple[np.ndarray, list[str]]:
     """Features of each line that isn't empty, and the lines without their markers."""
-    rows, texts, gap = [], [], 2  # 2: nothing before it
+    rows, texts, gap = [], [], 0
     for line in lines:
         if not line.strip():
-            gap = 1 if gap != 2 else 2
+            gap = 1 if rows else 0
             continue
         marker = _MARKER.match(line)
         text = line[marker.end():] if marker else line
