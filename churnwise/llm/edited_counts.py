@@ -12,6 +12,8 @@ caller and raise.  Repeated rows are counted each on its own.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -25,28 +27,42 @@ from churnwise.llm.tokens import tokenizer_json
 LEAF = 64
 #: How byte-level tokenizers part a text before encoding.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same, and faster, for Latin texts without fractions, small digits and separators,
+#: which the standard library's classes see otherwise.
+_PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_UNLIKE = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
 
 
 class PieceCounter:
-    """Number of tokens of pre-tokens, kept for up to ``limit`` of them."""
+    """Characters and tokens of pre-tokens, kept for up to ``limit`` of them.
+
+    Both stand in one number, characters from bit 32 on, so that one sum adds both.
+    """
 
     def __init__(self, content: str, limit: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit, self.known = Tokenizer.from_str(content), limit, {}
         self.tokenizer.encode_special_tokens = True
 
-    def counts(self, pieces: list[str]) -> list[int]:
-        """Tokens of each piece."""
-        known = self.known
-        new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > self.limit:
-            known.clear()
-            new = list(set(pieces))
+    def sums(self, pieces: list[str], size: int) -> list[int]:
+        """The sum over each ``size`` pieces."""
+        while True:
+            find = self.known.__getitem__
+            try:
+                return [sum(map(find, pieces[i:i + size])) for i in range(0, len(pieces), size)]
+            except KeyError:
+                self._learn(set(pieces))
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.known) + len(pieces) > self.limit:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            known.update((p, len(e.ids)) for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
-        return [known[p] for p in pieces]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((p, len(p) << 32 | len(e.ids)) for p, e in zip(part, found))
 
 
 class TokenTree:
@@ -54,15 +70,16 @@ class TokenTree:
 
     def __init__(self, text: str, counter: PieceCounter):
         self.text, self.counter, self.encoded = text, counter, 0
-        pieces = _SPLIT.findall(text)
-        counts = counter.counts(pieces)
-        leaves = [(sum(map(len, pieces[i:i + LEAF])), sum(counts[i:i + LEAF])) for i in range(0, len(pieces), LEAF)]
+        plain = not _UNLIKE.search(text)
+        leaves = counter.sums((_PLAIN_SPLIT if plain else _SPLIT).findall(text), LEAF)
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
-        self.chars = [0] * self.width + [c for c, _ in leaves] + [0] * (self.width - len(leaves))
-        self.tokens = [0] * self.width + [t for _, t in leaves] + [0] * (self.width - len(leaves))
-        for i in range(self.width - 1, 0, -1):
-            self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
-            self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
+        level = leaves + [0] * (self.width - len(leaves))
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(int.__add__, level[::2], level[1::2]))
+            levels.append(level)
+        sums = [0, *(x for level in reversed(levels) for x in level)]
+        self.chars, self.tokens = [x >> 32 for x in sums], [x & 0xFFFFFFFF for x in sums]
 
     @property
     def total(self) -> int:
@@ -113,7 +130,7 @@ class TokenTree:
         for other in range(leaf + 1, last + 1):
             if self.chars[other]:
                 self._set(other, 0, 0)
-        self._set(leaf, at - begin, sum(self.counter.counts(pieces)))
+        self._set(leaf, at - begin, sum(self.counter.sums(pieces, LEAF)) & 0xFFFFFFFF)
         self.text = text
 
 
@@ -161,7 +178,20 @@ def with_edited_counts(docs: DataFrame, edits: Column, text: str = "text", count
 
 
 #: What is masked: mail addresses, and numbers as long as those of phones and cards.
-_PERSONAL = regex.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\d(?:[ -]?\d){8,18}")
+_MAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+_NUMBER = re.compile(r"\d(?:[ -]?\d){8,18}")
+
+
+def personal_data(text: str) -> list[tuple[int, int, str]]:
+    """Edits that mask mail addresses and long numbers, in order and apart."""
+    mails = [m.span() for m in _MAIL.finditer(text)] if "@" in text else []
+    edits, at = [], 0
+    for start, end in [*mails, (len(text), None)]:
+        edits += [(*m.span(), "[NUMBER]") for m in _NUMBER.finditer(text, at, start)]
+        if end:
+            edits.append((start, end, "[EMAIL]"))
+            at = end
+    return edits
 
 
 def masking_edits(text: Column) -> Column:
@@ -169,7 +199,6 @@ def masking_edits(text: Column) -> Column:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("new", pa.string())]))
 
     def each(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"start": m.start(), "end": m.end(), "new": "[EMAIL]" if "@" in m.group() else "[NUMBER]"}
-                          for m in _PERSONAL.finditer(t.as_py() or "")] for t in texts], kind)
+        return pa.array([[dict(zip(("start", "end", "new"), e)) for e in personal_data(t.as_py() or "")] for t in texts], kind)
 
     return F.arrow_udf(each, "array<struct<start:long,end:long,new:string>>")(text)

@@ -5,7 +5,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from churnwise.llm.edited_counts import PieceCounter, TokenTree, count_edited
+from churnwise.llm.edited_counts import PieceCounter, TokenTree, count_edited, personal_data
 from churnwise.llm.queries import count_masked_tokens
 from churnwise.llm.tokens import tokenizer_json
 
@@ -41,3 +41,10 @@ def test_masked_counts_of_odd_documents(spark, data_root):
     for r in rows:
         assert r["n_tokens"] == len(whole.encode(texts[r["doc_id"]], add_special_tokens=False).ids)
         assert r["n_edits"] or r["n_tokens"] == r["n_tokens_edited"]
+
+
+def test_personal_data_is_found_in_order():
+    # Addresses and numbers made up for the test.
+    text = "call 0123 456 789 01 or 12345678901@mail.example, not 12-34"
+    assert [(text[a:b], new) for a, b, new in personal_data(text)] == [
+        ("0123 456 789 01", "[NUMBER]"), ("12345678901@mail.example", "[EMAIL]")]
