@@ -132,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id",
                            pa.concat_arrays([p[3] for p in parts]), sequence)
 
         for batch in batches:
-            for part in W.slices(batch, limit=4 << 20):
+            for part in W.slices(batch, limit=3 << 20):
                 parts.append((*text_ids(encoder, part.column(1), END_ID), part.column(0)))
                 size += len(parts[-1][0])
                 if size >= BLOCK_TOKENS:

@@ -8,6 +8,7 @@ words have equal codes; two different words share one with a chance of 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -171,6 +172,14 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(left >= size)
 
 
+def give_back() -> None:
+    """Return freed memory to the system; Python workers live on and would keep it from others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each."""
     column = batch.column(batch.schema.get_field_index(text))
@@ -182,3 +191,4 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 3 << 20) -> I
     for to in [*(np.flatnonzero(np.diff(group)) + 1), len(sizes)]:
         yield batch.slice(at, to - at)
         at = to
+    give_back()
