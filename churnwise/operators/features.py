@@ -81,8 +81,10 @@ def with_as_of_dates(df: DataFrame, dates) -> DataFrame:
     """Repeat every row once per as-of date, tagged with ``as_of_date``.
 
     The date list is a parameter of the job, so the fan-out is bounded by it.
+    A date given twice counts once.
     """
-    return df.withColumn(AS_OF_COLUMN, F.explode(F.array(*[F.lit(as_date(d)) for d in dates])))
+    distinct = dict.fromkeys(as_date(d) for d in dates)
+    return df.withColumn(AS_OF_COLUMN, F.explode(F.array(*[F.lit(d) for d in distinct])))
 
 
 def as_of_date(as_of) -> _dt.date:

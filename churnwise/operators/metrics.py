@@ -59,7 +59,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
         F.sum(F.col("pos") * (F.col("neg_cum") + F.col("neg") * 0.5)).alias("_wins"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     return agg.select(
-        F.try_divide(F.col("_wins"), (F.col("positives") * F.col("negatives")).cast("double"))
+        F.try_divide(F.col("_wins"), F.col("positives").cast("double") * F.col("negatives"))
         .alias("auc"),
         F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"))
@@ -89,7 +89,7 @@ def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label"
     agg = cum.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("w"),
                   F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     return agg.select(
-        F.try_divide(F.col("w"), (F.col("positives") * F.col("negatives")).cast("double"))
+        F.try_divide(F.col("w"), F.col("positives").cast("double") * F.col("negatives"))
         .alias("auc"),
         F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"))

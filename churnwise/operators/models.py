@@ -32,7 +32,10 @@ MAX_TRAIN_PARTITIONS = 2_000
 FOREST = {"numTrees": 300, "maxDepth": 5, "minInstancesPerNode": 5,
           "featureSubsetStrategy": "sqrt", "seed": 42}
 BOOSTED = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "subsamplingRate": 0.8,
-           "featureSubsetStrategy": "0.8", "minInfoGain": 0.0, "seed": 42}
+           "featureSubsetStrategy": "0.8", "seed": 42,
+           # A child weight of 3 is read as rows in a child.  A split must lower the loss by 1 in
+           # all; MLlib asks for the gain of each row, so 1 is spread over ten thousand rows.
+           "minInstancesPerNode": 3, "minInfoGain": 1e-4}
 # Execution setting of the forest (it does not change the model): keep each
 # row's node ids on the executors instead of shipping the trees each level.
 # Boosted trees are shallow and rebuilt every round, where this costs more.

@@ -78,7 +78,7 @@ def detect_feature_drift(spark: SparkSession, data_dir: str, baseline=BASELINE_D
     base, new = baseline_and_current(spark, data_dir, baseline, current)
     details = drift.drift_details(base, new).cache()
     summary = drift.drift_summary(details)
-    path = reports.write_drift_report(summary, details, store)
+    path = reports.write_drift_report(summary, details, store, data_dir)
     return summary_from_report(spark, path)
 
 
@@ -112,23 +112,20 @@ def simulated_drift_check(spark: SparkSession, data_dir: str, store: str | None
     table = feature_table(spark, data_dir)
     new = perturbed_table(table, drift_fraction, seed)
     details = drift.drift_details(table, new).cache()
-    path = reports.write_drift_report(drift.drift_summary(details), details, store)
+    path = reports.write_drift_report(drift.drift_summary(details), details, store, data_dir,
+                                      kind="simulated_report")
     return summary_from_report(spark, path)
 
 
 def drift_report_details(spark: SparkSession, data_dir: str, path: str | None = None,
                          store: str | None = None) -> DataFrame:
-    """A saved drift report (the latest, or ``path``) as one row per feature;
-    empty when none exists.  When the store holds no report yet, the drift
-    check is run once on ``data_dir`` to produce it."""
+    """A saved drift report (the latest on ``data_dir``, or ``path``) as one row
+    per feature; empty when none exists.  Simulated checks don't count."""
     from churnwise.sources.runs import path_exists
 
     store = store or store_root(spark)
     if path is None:
-        path = reports.latest_report_path(spark, store)
-        if path is None and data_dir is not None:
-            detect_feature_drift(spark, data_dir, store=store)
-            path = reports.latest_report_path(spark, store)
+        path = reports.latest_report_path(spark, store, data_dir)
     elif not path_exists(spark, path):
         path = None
     return reports.read_drift_report_details(spark, path)

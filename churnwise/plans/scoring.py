@@ -183,14 +183,24 @@ def _record_map(rec):
     return F.map_filter(full, lambda k, _: F.array_contains(keys, k))
 
 
-def parsed_requests(requests: DataFrame) -> DataFrame:
+def _is_object(value):
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
+def parsed_requests(requests: DataFrame, distinct: bool = True) -> DataFrame:
     """Requests with their records parsed and an ``accepted`` flag.
 
-    Copies of a request collapse to one row.  Validation happens inside each
-    row with higher-order functions over the record array.
+    Copies of a request collapse to one row if ``distinct``.  Validation happens
+    inside each row with higher-order functions over the record array.
     """
-    one = requests.dropDuplicates(["request_id"])
+    one = requests.dropDuplicates(["request_id"]) if distinct else requests
     payload = F.col("payload")
+    # Within brackets, strict JSON of one value is an array of one: text after it, or more values, show.
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = (_is_object(F.try_variant_get(whole, "$[0]", "variant"))
+             & F.try_variant_get(whole, "$[1]", "variant").isNull())
+    customers = F.try_variant_get(whole, "$[0].customers", "array<variant>")
+    strict = alone & ((F.col("channel") == "single") | F.forall(customers, _is_object))
     batch = F.from_json(payload, "struct<customers: array<string>>", JSON_OPTIONS)
     is_object = F.json_object_keys(payload).isNotNull()
     texts = (F.when(F.col("channel") == "single", F.when(is_object, F.array(payload)))
@@ -198,7 +208,7 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
                    F.when(is_object & F.array_contains(F.json_object_keys(payload), "customers"),
                           batch.getField("customers"))))
     records = F.transform(texts, _record)
-    ok = F.coalesce(F.forall(records, _record_ok), F.lit(False)) & texts.isNotNull()
+    ok = F.coalesce(F.forall(records, _record_ok), F.lit(False)) & texts.isNotNull() & F.coalesce(strict, F.lit(False))
     return one.select("request_id", "received_at", "channel", "payload",
                       records.alias("records"), ok.alias("accepted"))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import quality
 from churnwise.session import join_path, store_root
-from churnwise.sources.raw import CLEANERS, ChurnTables, read_raw
-from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS
+from churnwise.sources.raw import CLEANERS, ChurnTables, read_raw, table_path
+from churnwise.sources.runs import path_exists
+from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,18 @@ def _count_row(name: str, df: DataFrame, alias: str) -> DataFrame:
         F.lit(name).alias("table_name"), alias)
 
 
+def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, or no rows where the folder lacks it."""
+    if path_exists(spark, table_path(data_dir, name)):
+        return read_raw(spark, data_dir, name)
+    return spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
 def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default expected rows per table: raw rows, distinct usage ids for usage."""
     parts = []
     for name in LOAD_ORDER:
-        raw = read_raw(spark, data_dir, name)
+        raw = read_or_empty(spark, data_dir, name)
         if name == "feature_usage":
             parts.append(raw.agg(F.count_distinct(PRIMARY_KEYS[name]).cast("long")
                                  .alias("expected_rows"))
@@ -90,7 +98,8 @@ def row_count_check(spark: SparkSession, data_dir: str,
         exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()],
                                     "table_name string, expected_rows long")
     tables = stored if stored is not None else {
-        name: ChurnTables(spark, data_dir).clean(name) for name in LOAD_ORDER}
+        name: ChurnTables(spark, data_dir).clean(name) for name in LOAD_ORDER
+        if path_exists(spark, table_path(data_dir, name))}
     counted = [_count_row(name, df, "actual_rows") for name, df in tables.items()]
     actual = reduce(DataFrame.unionByName, counted) if counted else spark.createDataFrame(
         [], "table_name string, actual_rows long")

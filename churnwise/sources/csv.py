@@ -51,12 +51,15 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One raw table from headered CSV files at ``path``, typed like the
     Parquet tables (position columns added for usage exports lacking them)."""
     schema = RAW_SCHEMAS[table]
-    header = spark.read.option("header", True).csv(path).columns if table == "feature_usage" \
-        else [f.name for f in schema]
+    header = spark.read.option("header", True).csv(path).columns
     has_positions = all(c in header for c in POSITION_COLUMNS)
     fields = [f for f in schema if has_positions or f.name not in POSITION_COLUMNS]
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in fields])
-    reader = (spark.read.option("header", True).option("escape", '"')
+    missing = [f.name for f in fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    # Columns go by name, in the order of the header; a file with another order fails the load.
+    text_schema = StructType([StructField(name, StringType(), True) for name in header])
+    reader = (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
               .option("multiLine", table in MULTILINE).option("mode", "FAILFAST")
               .schema(text_schema))
     raw = reader.csv(path)

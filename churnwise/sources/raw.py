@@ -23,6 +23,10 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+#: What surrounds values in exported text.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of a raw table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -35,19 +39,19 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def parse_date_text(c) -> F.Column:
     """A ``YYYY-MM-DD`` text naming a real day as a date; anything else null."""
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
 
 
 def parse_timestamp_text(c) -> F.Column:
     """A ``YYYY-MM-DD HH:MM:SS[.f]`` text naming a real instant; anything else null."""
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def parse_decimal_text(c) -> F.Column:
     """A plain decimal number such as ``4`` or ``4.0``; anything else null."""
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

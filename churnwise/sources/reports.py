@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,21 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+def _prefix(kind: str, source: str) -> str:
+    return f"{kind}_{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}_"
+
+
 def report_folder(store: str) -> str:
     return join_path(store, "drift_reports")
 
 
-def write_drift_report(summary: DataFrame, details: DataFrame, store: str) -> str:
+def write_drift_report(summary: DataFrame, details: DataFrame, store: str, source: str,
+                       kind: str = "drift_report") -> str:
     """Write one JSON report (summary plus a per-feature detail map) into a new
-    folder named by time; earlier reports are kept.  Returns its path."""
+    folder named by kind, source folder of the data and time; earlier reports are
+    kept.  Returns its path."""
     stamp = _dt.datetime.now(_dt.timezone.utc)
-    name = f"drift_report_{stamp.strftime('%Y%m%dT%H%M%S%f')}_{unique_suffix()}"
+    name = f"{_prefix(kind, source)}{stamp.strftime('%Y%m%dT%H%M%S%f')}_{unique_suffix()}"
     path = join_path(report_folder(store), name)
     detail_map = details.agg(F.map_from_entries(F.collect_list(F.struct(
         "feature", F.struct("statistic", "p_value", "drift_detected", "test")))).alias("feature_details"))
@@ -56,10 +63,11 @@ def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory())
 
 
-def latest_report_path(spark: SparkSession, store: str) -> str | None:
-    """The newest report folder, or None when no report was written."""
+def latest_report_path(spark: SparkSession, store: str, source: str,
+                       kind: str = "drift_report") -> str | None:
+    """The newest report of a kind on the data in ``source``, or None when there is none."""
     dirs = [d for d in _list_dirs(spark, report_folder(store))
-            if d.rstrip("/").rsplit("/", 1)[-1].startswith("drift_report_")]
+            if d.rstrip("/").rsplit("/", 1)[-1].startswith(_prefix(kind, source))]
     return dirs[-1] if dirs else None
 
 

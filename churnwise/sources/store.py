@@ -1,8 +1,8 @@
 """Stored, reusable results keyed by what they were computed from.
 
 A derived table (such as the feature table as of a date) is written once
-under a key made of its parameters, a fingerprint of its input files (path,
-size and modification time of every file) and a fingerprint of the code that
+under a key made of its parameters, a fingerprint of its input tables (path,
+size, number of files and time of change) and a fingerprint of the code that
 computes it.  Later jobs with the same key read the stored copy; any change
 to the inputs or the code gives a new key, so a stale copy is never read.
 Each writer writes its own folder and readers take any complete one, so
@@ -29,7 +29,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under ``paths``: name, size and modification time."""
+    """A digest of the tables at ``paths``: time of change, bytes and number of files.
+
+    It takes the same few calls for a table of any number of files.  Tables are
+    changed by writing or removing files, which shows in one of the three.
+    """
     h = hashlib.sha1()
     for path in sorted(paths):
         p, fs = _fs(spark, path)
@@ -37,13 +41,9 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         if not fs.exists(p):
             h.update(b"<missing>")
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        whole = fs.getContentSummary(p)
+        changed = fs.getFileStatus(p).getModificationTime()
+        h.update(f"|{changed}|{whole.getLength()}|{whole.getFileCount()}".encode())
     return h.hexdigest()[:16]
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import models
 from churnwise.plans.scoring import parsed_requests, request_records, serving_model, with_defaults
 from churnwise.session import join_path, store_root
-from churnwise.sources.raw import keep_first_per_key
+from churnwise.sources.raw import keep_first_per_key, table_path
+from churnwise.sources.runs import path_exists
 from churnwise.sources.schemas import RAW_SCHEMAS
 
 
@@ -25,10 +26,12 @@ def _stream_folder(store: str, name: str, source: str) -> str:
     return join_path(store, "streams", f"{name}_{tag}")
 
 
-def _file_stream(spark: SparkSession, folder: str, table: str, pattern: str | None) -> DataFrame:
-    """A file stream over ``folder`` reading only the table's files."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("pathGlobFilter", pattern or f"{table}*.parquet").parquet(folder))
+def _file_stream(spark: SparkSession, path: str, table: str, pattern: str | None) -> DataFrame:
+    """A file stream over a table's file or folder; ``pattern`` limits it to some file names."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if path.endswith(".parquet"):  # a stream takes a single file only by a pattern, here one of one name
+        path = path.removesuffix("parquet") + "{parquet}"
+    return (reader.option("pathGlobFilter", pattern) if pattern else reader).parquet(path)
 
 
 def _run(query_writer, checkpoint: str, path: str):
@@ -44,17 +47,17 @@ def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None
                           source: str | None = None, pattern: str | None = None) -> DataFrame:
     """Score requests as they arrive; return everything scored so far.
 
-    Repeated deliveries of a request are dropped by request id (stream state),
-    malformed requests go to a rejects sink, and the serving model is loaded
+    The stream keeps no state: a request delivered again is scored again, with the
+    same result, and reading keeps one of its copies.  Malformed requests go to a rejects sink, and the serving model is loaded
     once before the stream starts.  Late or out-of-order requests are scored
     like any other: no watermark discards them.
     """
     store = store or store_root(spark)
-    source = source or data_dir
+    source = source or table_path(data_dir, "scoring_requests")
     folder = _stream_folder(store, "scored_requests", f"{source}|{pattern}")
     model = serving_model(spark, data_dir, store)
     stream = _file_stream(spark, source, "scoring_requests", pattern)
-    parsed = parsed_requests(stream)
+    parsed = parsed_requests(stream, distinct=False)
 
     keep = ["request_id", "record_index", "received_at"]
     records = request_records(parsed)
@@ -66,62 +69,31 @@ def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None
                                                       "payload")
     _run(rejects.writeStream.format("parquet").outputMode("append"),
          join_path(folder, "checkpoint_rejects"), join_path(folder, "rejects"))
-    return spark.read.parquet(join_path(folder, "scores")).select(
+    return spark.read.parquet(join_path(folder, "scores")).dropDuplicates(["request_id", "record_index"]).select(
         "request_id", "record_index", "received_at", "churn_probability", "churn_prediction",
         "risk_level")
 
 
-USAGE_COLUMNS = [f.name for f in RAW_SCHEMAS["feature_usage"]]
-
-
-def _batch_writer(folder: str):
-    """Write each micro-batch into its own folder, replacing it if the batch
-    is replayed after a failure, so output is written exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(folder, f"batch={batch_id}"))
-    return write
-
-
 def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
                         source: str | None = None, pattern: str | None = None) -> DataFrame:
     """Ingest usage lines as they land; the stored usage keeps the first line
     per usage_id in file order, however lines are split into arrivals.
 
-    A streaming aggregation keeps, per id, the earliest (file, line) row seen
-    so far (``min`` of a struct led by the file position) in the state store;
-    each micro-batch appends the ids whose earliest row changed, and reading
-    keeps the first row per id.  A small stats table records rows read and
-    stored per run; the difference is the repeats dropped.
+    The stream appends lines as they come and keeps no state; reading keeps the
+    first row per id.  A small stats table records, after each run, the lines
+    read so far, the rows that stay, and the repeats dropped between the two.
     """
     store = store or store_root(spark)
-    source = source or data_dir
+    source = source or table_path(data_dir, "feature_usage")
     folder = _stream_folder(store, "usage", f"{source}|{pattern}")
     schema = RAW_SCHEMAS["feature_usage"]
-    stream = _file_stream(spark, source, "feature_usage", pattern)
-    rest = [c for c in USAGE_COLUMNS if c not in ("usage_id", "source_file", "source_line")]
-    best = stream.groupBy("usage_id").agg(
-        F.min(F.struct("source_file", "source_line", *rest)).alias("_first")) \
-        .select("usage_id", "_first.*").select(*USAGE_COLUMNS)
-    data = join_path(folder, "data")
-    q = best.writeStream.outputMode("update").foreachBatch(_batch_writer(data)) \
-        .option("checkpointLocation", join_path(folder, "checkpoint")) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    read_rows = sum(int(p.get("numInputRows", 0)) for p in (q.recentProgress or []))
-    stored = spark.read.schema(schema).parquet(data) if runs_exist(spark, data) \
+    data = join_path(folder, "lines")
+    _run(_file_stream(spark, source, "feature_usage", pattern).writeStream.format("parquet").outputMode("append"),
+         join_path(folder, "checkpoint_lines"), data)
+    lines = spark.read.schema(schema).parquet(data) if path_exists(spark, data) \
         else spark.createDataFrame([], schema)
-    first = keep_first_per_key(stored.select(*USAGE_COLUMNS), "usage_id",
-                               ["source_file", "source_line"])
-    stats = first.agg(F.count(F.lit(1)).alias("rows_stored")).select(
-        F.current_timestamp().alias("run_at"), F.lit(read_rows).cast("long").alias("rows_read"),
-        "rows_stored")
-    stats.write.mode("append").parquet(join_path(folder, "stats"))
+    first = keep_first_per_key(lines, "usage_id", ["source_file", "source_line"])
+    read, kept = lines.count(), lines.select("usage_id").distinct().count()
+    spark.createDataFrame([(read, kept, read - kept)], "rows_read long, rows_stored long, rows_dropped long").select(
+        F.current_timestamp().alias("run_at"), "*").write.mode("append").parquet(join_path(folder, "stats"))
     return first
-
-
-def runs_exist(spark: SparkSession, path: str) -> bool:
-    from churnwise.sources.runs import path_exists
-
-    return path_exists(spark, path)

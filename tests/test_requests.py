@@ -17,6 +17,12 @@ REQUESTS = [
     (8, "batch", '{"customers": {"avg_mrr": 1}}'),
     (9, "single", '{"avg_mrr": null}'),
     (10, "single", '{}'),
+    (11, "single", '{"avg_mrr": 1} and more'),
+    (12, "single", '{"avg_mrr": 1}{"avg_mrr": 2}'),
+    (13, "single", "{'avg_mrr': 1}"),
+    (14, "batch", '{"customers": ["{}"]}'),
+    (15, "single", '{"avg_mrr": 1}, {"avg_mrr": 2}'),
+    (16, "batch", '{"customers": []}'),
 ]
 
 
@@ -26,7 +32,7 @@ def test_accepts_and_rejects(spark):
         "request_id long, received_at timestamp_ntz, channel string, payload string")
     parsed = parsed_requests(df)
     accepted = {r["request_id"] for r in parsed.where("accepted").collect()}
-    assert accepted == {1, 2, 10}
+    assert accepted == {1, 2, 10, 16}
     recs = {(r["request_id"], r["record_index"]): r["features"]
             for r in request_records(parsed).collect()}
     assert recs[(1, 0)] == {"tenure_days": 180.0, "avg_mrr": 800.0}
