@@ -69,9 +69,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None
                                                       "payload")
     _run(rejects.writeStream.format("parquet").outputMode("append"),
          join_path(folder, "checkpoint_rejects"), join_path(folder, "rejects"))
-    return spark.read.parquet(join_path(folder, "scores")).dropDuplicates(["request_id", "record_index"]).select(
+    return spark.read.parquet(join_path(folder, "scores")).select(
         "request_id", "record_index", "received_at", "churn_probability", "churn_prediction",
-        "risk_level")
+        "risk_level").distinct()
 
 
 def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
