@@ -6,7 +6,7 @@ on the data itself.
 * Two-sample Kolmogorov-Smirnov, two-sided: exact for samples up to
   ``EXACT_LIMIT`` values per side, by counting the monotone lattice paths
   from (0, 0) to (m, n) that stay strictly inside the band
-  ``|i/m - j/n| < D`` (Hodges, 1958); beyond that the asymptotic Kolmogorov
+  ``|i/m - j/n| < D`` (Hodges, 1958), or in closed form for equal sizes; beyond that the asymptotic Kolmogorov
   distribution at ``m*n/(m+n)``.
 * Chi-squared upper tail for integer degrees of freedom, in closed form.
 """
@@ -29,6 +29,8 @@ def ks_exact_pvalue(d: float, m: int, n: int) -> float:
     """
     if m <= 0 or n <= 0:
         return 1.0
+    if m == n:
+        return ks_equal_sizes_pvalue(d, n)
     h = int(round(d * m * n))
     if h <= 0:
         return 1.0
@@ -59,6 +61,25 @@ def ks_exact_pvalue(d: float, m: int, n: int) -> float:
     return float(min(1.0, max(0.0, 1.0 - inside)))
 
 
+def ks_equal_sizes_pvalue(d: float, n: int) -> float:
+    """The exact p-value for two samples of n values each, in closed form.
+
+    With h = d * n it is 2 * sum over k >= 1 of (-1)^(k-1) * C(2n, n - k*h) / C(2n, n)
+    (Gnedenko and Korolyuk, 1951).
+    """
+    h = int(round(d * n))
+    if h <= 0:
+        return 1.0
+    middle = 2 * math.lgamma(n + 1)
+    total = 0.0
+    for k in range(1, n // h + 1):
+        term = math.exp(middle - math.lgamma(n - k * h + 1) - math.lgamma(n + k * h + 1))
+        total += -term if k % 2 == 0 else term
+        if term < 1e-17:
+            break
+    return float(min(1.0, max(0.0, 2 * total)))
+
+
 #: Effective-size-scaled statistic beyond which the tail is below 1e-9.
 TAIL_CUTOFF = 3.8
 

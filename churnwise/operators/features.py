@@ -221,11 +221,11 @@ def latest_subscription_state(subscriptions: DataFrame) -> DataFrame:
 def subscription_owners(subscriptions: DataFrame) -> DataFrame:
     """One (subscription_id, account_id) pair per subscription id.
 
-    Subscription ids are keys, so this is the table itself projected; the
-    aggregate guarantees that a repeated id can never multiply usage rows.
+    Subscription ids are keys, so this is the table itself projected.  An
+    aggregate here would keep Spark from splitting a hot subscription in the join.
     """
-    return (subscriptions.where(F.col("subscription_id").isNotNull())
-            .groupBy("subscription_id").agg(F.min("account_id").alias("account_id")))
+    return subscriptions.where(F.col("subscription_id").isNotNull()).select(
+        "subscription_id", "account_id")
 
 
 def usage_account_attribution(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -260,18 +260,24 @@ def attributed_usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataF
             .where(F.col("account_id").isNotNull()))
 
 
+def _distinct(column: Column | str) -> Column:
+    """Distinct values of a small domain (days, product features), counted without
+    repeating the rows for each such count."""
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def _usage_static(day: Column) -> list[Column]:
     """Usage aggregates that do not depend on the as-of date."""
     return [
         F.sum("rows").alias("total_usage_events"),
         F.sum("count_sum").alias("_count_sum"),
         F.sum("count_n").alias("_count_n"),
-        F.count_distinct("feature_name").alias("unique_features_used"),
+        _distinct("feature_name").alias("unique_features_used"),
         F.coalesce(F.sum("errors"), F.lit(0)).alias("total_errors"),
         F.sum("beta_true").alias("_beta_true"),
         F.sum("beta_n").alias("_beta_n"),
         F.coalesce(F.sum("secs"), F.lit(0)).alias("_secs"),
-        F.count_distinct(day).alias("_days"),
+        _distinct(day).alias("_days"),
         F.max(day).alias("_last_day")]
 
 
@@ -281,13 +287,13 @@ def _usage_windows(day: Column, recent_start: Column, prior_start: Column) -> li
     prior = (day >= prior_start) & (day < recent_start)
     return [
         F.sum(F.when(recent, F.col("rows"))).alias("recent_usage_events"),
-        F.count_distinct(F.when(recent, F.col("feature_name"))).alias("_recent_features"),
+        _distinct(F.when(recent, F.col("feature_name"))).alias("_recent_features"),
         F.coalesce(F.sum(F.when(recent, F.col("secs"))), F.lit(0)).alias("_recent_secs"),
         F.coalesce(F.sum(F.when(recent, F.col("errors"))), F.lit(0)).alias("_recent_errors"),
-        F.count_distinct(F.when(recent, day)).alias("_recent_days"),
+        _distinct(F.when(recent, day)).alias("_recent_days"),
         F.sum(F.when(prior, F.col("rows"))).alias("_prior_rows"),
         F.coalesce(F.sum(F.when(prior, F.col("secs"))), F.lit(0)).alias("_prior_secs"),
-        F.count_distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features")]
+        _distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features")]
 
 
 def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
@@ -298,8 +304,13 @@ def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
     computed once per account, and only rollup rows that can fall in some
     date's recent or prior window are fanned out over the dates.
     """
+    return rollup_aggregates(attributed_usage_rollup(usage, subscriptions), as_of, window, dates)
+
+
+def rollup_aggregates(rolled: DataFrame, as_of=None, window: int = DEFAULT_WINDOW,
+                      dates=None) -> DataFrame:
+    """``usage_aggregates`` from the attributed daily rollup."""
     t, recent_start, prior_start = _cutoffs(as_of, window)
-    rolled = attributed_usage_rollup(usage, subscriptions)
     keys = _keys(as_of)
     day = F.col("usage_date")
     if dates is None:
@@ -485,13 +496,44 @@ def filled_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage: D
     subs = subscription_aggregates(subscriptions_f, how, window)
     use = usage_aggregates(usage, subscriptions, how, window, dates=dates)
     sup = support_aggregates(tickets, how, window)
-    on = keys + ["account_id"]
+    return _joined_and_filled(base, subs, use, sup, keys + ["account_id"])
+
+
+def _joined_and_filled(base: DataFrame, subs: DataFrame, use: DataFrame, sup: DataFrame,
+                       on: list[str]) -> DataFrame:
     joined = base.join(subs, on, "left").join(use, on, "left").join(sup, on, "left")
     return joined.select(
         *on, "churn_flag",
         *[F.coalesce(F.col(c), F.lit(0).cast(FEATURE_TYPES[c])).alias(c) for c in FEATURES[:64]])
 
 
+def feature_table_as_known(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
+                           tickets: DataFrame, dates, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Feature tables as they could have been built on each date, without hindsight.
+
+    Rows dated later are left out.  Ends of subscriptions, and closing time,
+    resolution time and satisfaction of tickets, are null where they came later.
+    """
+    date = F.col(AS_OF_COLUMN)
+
+    def known(df: DataFrame, day: Column) -> DataFrame:
+        return with_as_of_dates(df, dates).where(day.isNull() | (day <= date))
+
+    subs = known(subscriptions, F.col("start_date")).withColumn(
+        "end_date", F.when(F.col("end_date") <= date, F.col("end_date")))
+    open_then = F.coalesce(F.col("closed_at").cast("date") > date, F.lit(False))
+    seen = known(tickets, F.col("submitted_at").cast("date")).withColumns({
+        c: F.when(~open_then, F.col(c))
+        for c in ("closed_at", "resolution_time_hours", "satisfaction_score")})
+    rolled = known(attributed_usage_rollup(usage, subscriptions), F.col("usage_date"))
+    filled = _joined_and_filled(
+        account_features(with_as_of_dates(accounts, dates), AS_OF_COLUMN),
+        subscription_aggregates(subs, AS_OF_COLUMN, window),
+        rollup_aggregates(rolled, AS_OF_COLUMN, window),
+        support_aggregates(seen, AS_OF_COLUMN, window), [AS_OF_COLUMN, "account_id"])
+    return with_interactions(materialize(filled))
+
+
 def with_interactions(filled: DataFrame) -> DataFrame:
     """The filled table completed with the interaction scores, in column order.
 

@@ -28,7 +28,7 @@ def pr_curve(scored: DataFrame, score: str = "score", label: str = "label") -> D
     (predicted positive when score >= threshold)."""
     counts = score_counts(scored, score, label)
     cum = running_totals(counts, [], ["threshold"], ["pos", "neg"], descending=True)
-    total = counts.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("all_pos"))
+    total = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("all_pos"))
     tp, fp = F.col("pos_cum"), F.col("neg_cum")
     precision = F.coalesce(F.try_divide(tp.cast("double"), (tp + fp).cast("double")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(tp.cast("double"), F.col("all_pos").cast("double")),

@@ -26,7 +26,6 @@ from churnwise.operators.selection import class_weights
 LABEL = "churn_flag"
 WEIGHT = "weight"
 ROWS_PER_PARTITION = 50_000
-MAX_TRAIN_PARTITIONS = 2_000
 
 # Learner settings of the three candidate churn models.
 FOREST = {"numTrees": 300, "maxDepth": 5, "minInstancesPerNode": 5,
@@ -54,7 +53,7 @@ def stable_partitions(df: DataFrame, key: str = "account_id",
     many tiny tasks that iterative learners would schedule hundreds of times."""
     if partitions is None:
         rows = df.count()
-        partitions = max(1, min(MAX_TRAIN_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))
+        partitions = max(1, -(-rows // ROWS_PER_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -168,7 +168,8 @@ def top_revenue_at_risk(spark: SparkSession, data_dir: str, k: int = 20,
     top = ft.select("account_id", "avg_mrr", "usage_trend_ratio", "revenue_risk_score") \
         .orderBy(F.desc("revenue_risk_score"), F.asc("account_id")).limit(k)
     names = t.accounts.select("account_id", "account_name")
-    ranked = top.join(names, "account_id", "left").withColumn(
+    # k rows, sent to the account table
+    ranked = names.join(F.broadcast(top), "account_id").withColumn(
         "rank", F.row_number().over(
             Window.orderBy(F.desc("revenue_risk_score"), F.asc("account_id"))))
     return ranked.select(F.col("rank").cast("int"), "account_id", "account_name", "avg_mrr",
