@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import DoubleType
 
 from churnwise.functions import stats
 from churnwise.functions.expressions import round_half_even
 from churnwise.operators.running import running_totals
+from churnwise.session import materialize
 from churnwise.sources.schemas import CATEGORICAL_FEATURES
 
 KS_TEST = "kolmogorov_smirnov"
@@ -88,8 +89,9 @@ def ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
         return spark.createDataFrame(
             [], "feature string, statistic double, p_value double, drift_detected boolean")
     counts = value_counts(baseline, new, features)
-    totals = counts.groupBy("feature").agg(F.sum("a").alias("m"), F.sum("b").alias("n"))
+    # the running totals are stored, so the counts are computed once
     cum = running_totals(counts, ["feature"], ["value"], ["a", "b"])
+    totals = cum.groupBy("feature").agg(F.sum("a").alias("m"), F.sum("b").alias("n"))
     gaps = cum.join(F.broadcast(totals), "feature").select(
         "feature", F.abs(F.try_divide(F.col("a_cum"), F.col("m"))
                          - F.try_divide(F.col("b_cum"), F.col("n"))).alias("gap"))
@@ -121,31 +123,89 @@ def chi2_drift(baseline: DataFrame, new: DataFrame, features: list[str],
         return spark.createDataFrame(
             [], "feature string, statistic double, p_value double, drift_detected boolean")
     counts = value_counts(baseline, new, features)
-    margins = counts.groupBy("feature").agg(
+    tests = chi2_tests(counts, ["feature"])
+    summary = _feature_list(spark, features).join(tests, "feature", "left")
+    return summary.select("feature", "ordinal", *_test_columns(
+        F.coalesce("stat", F.lit(0.0)), F.coalesce("p", F.lit(1.0)), significance))
+
+
+def chi2_tests(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Chi-squared statistic ``stat`` and p-value ``p`` per ``keys``, from the rows
+    ``a`` and ``b`` of both sides for each value; 0 and 1 where a side is empty or
+    only one value occurs."""
+    margins = counts.groupBy(*keys).agg(
         F.sum("a").alias("ra"), F.sum("b").alias("rb"), F.count(F.lit(1)).alias("k"))
-    cells = counts.join(F.broadcast(margins), "feature")
+    both = (F.col("ra") > 0) & (F.col("rb") > 0)
+    seen = F.col("a") + F.col("b")
     total = F.col("ra") + F.col("rb")
-    ea = F.col("ra") * (F.col("a") + F.col("b")) / total
-    eb = F.col("rb") * (F.col("a") + F.col("b")) / total
     yates = F.when(F.col("k") == 2, F.lit(0.5)).otherwise(F.lit(0.0))
 
-    def term(o, e):
-        return F.pow(F.greatest(F.abs(o - e) - yates, F.lit(0.0)), 2) / e
+    def term(observed, row_total):
+        expected = F.col(row_total) * seen / total
+        return F.pow(F.greatest(F.abs(F.col(observed) - expected) - yates, F.lit(0.0)), 2) / expected
 
-    per = cells.where((F.col("ra") > 0) & (F.col("rb") > 0)).groupBy("feature").agg(
-        F.sum(term(F.col("a"), ea) + term(F.col("b"), eb)).alias("x"))
-    summary = (_feature_list(spark, features).join(margins, "feature", "left")
-               .join(per, "feature", "left"))
-    valid = (F.coalesce("ra", F.lit(0)) > 0) & (F.coalesce("rb", F.lit(0)) > 0) \
-        & (F.coalesce("k", F.lit(0)) >= 2)
-    summary = summary.select(
-        "feature", "ordinal",
-        F.when(valid, F.col("x")).otherwise(F.lit(0.0)).alias("stat"),
+    per = counts.join(F.broadcast(margins), keys).where(both).groupBy(*keys).agg(
+        F.sum(term("a", "ra") + term("b", "rb")).alias("x"))
+    valid = both & (F.col("k") >= 2)
+    return margins.join(per, keys, "left").select(
+        *keys, F.when(valid, F.col("x")).otherwise(F.lit(0.0)).alias("stat"),
         F.when(valid, _chi2_pvalue(F.col("x"), F.col("k") - 1)).otherwise(F.lit(1.0)).alias("p"))
-    return summary.select("feature", "ordinal",
-                          round_half_even(F.col("stat"), 4).alias("statistic"),
-                          round_half_even(F.col("p"), 4).alias("p_value"),
-                          (F.col("p") < significance).alias("drift_detected"))
+
+
+def _test_columns(stat, p, significance: float) -> list:
+    return [round_half_even(stat, 4).alias("statistic"), round_half_even(p, 4).alias("p_value"),
+            (p < significance).alias("drift_detected")]
+
+
+def drift_by_group(baseline: DataFrame, values: DataFrame, group: str, features: list[str],
+                   categorical=CATEGORICAL_FEATURES, significance: float = 0.05) -> DataFrame:
+    """Each group's values of each feature tested against the baseline table.
+
+    ``values`` has the columns ``group``, feature and value; nulls count nowhere.
+    Every group gets one row for each of ``features``, with ``value_count``; without
+    values it states no drift.
+
+    Between two neighbouring values of a group its distribution stands still, so the
+    greatest gap to the baseline lies at, or just below, a value of the group.  The
+    baseline is therefore ranked once, at all groups' values, and not for each group.
+    """
+    spark = baseline.sparkSession
+    chosen = F.col("feature").isin(*categorical)
+    base = _long(baseline, features, 0).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("a"))
+    new = materialize(values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+                      .groupBy(group, "feature", "value").agg(F.count(F.lit(1)).alias("b")))
+
+    numeric = new.where(~chosen)
+    points = (base.where(~chosen).unionByName(numeric.select("feature", "value", F.lit(0).cast("long").alias("a")))
+              .groupBy("feature", "value").agg(F.sum("a").alias("a")))
+    ranked = running_totals(points, ["feature"], ["value"], ["a"])
+    own = running_totals(numeric, [group, "feature"], ["value"], ["b"])
+    sizes = ranked.groupBy("feature").agg(F.sum("a").alias("m"))
+    own_sizes = own.groupBy(group, "feature").agg(F.sum("b").alias("n"))
+
+    def gap(a, b):
+        return F.abs(F.try_divide(a, F.col("m")) - F.try_divide(b, F.col("n")))
+
+    d = (own.join(ranked, ["feature", "value"]).join(F.broadcast(sizes), "feature")
+         .join(own_sizes, [group, "feature"]).groupBy(group, "feature", "m", "n").agg(F.max(F.greatest(
+             gap(F.col("a_cum"), F.col("b_cum")),
+             gap(F.col("a_cum") - F.col("a"), F.col("b_cum") - F.col("b")))).alias("stat")))
+    ks = d.repartition(200, group, "feature").select(
+        group, "feature", F.coalesce("stat", F.lit(0.0)).alias("stat"),
+        F.when(F.col("m") > 0, _ks_pvalue("stat", "m", "n")).otherwise(F.lit(1.0)).alias("p"))
+
+    groups = values.select(group).distinct()
+    # Categories are few, and each group is compared on all that the baseline has.
+    cells = (base.where(chosen).crossJoin(F.broadcast(groups)).withColumn("b", F.lit(0).cast("long"))
+             .unionByName(new.where(chosen).withColumn("a", F.lit(0).cast("long")))
+             .groupBy(group, "feature", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    tests = ks.unionByName(chi2_tests(cells, [group, "feature"]))
+    counted = new.groupBy(group, "feature").agg(F.sum("b").alias("value_count"))
+    return (groups.crossJoin(F.broadcast(_feature_list(spark, features)))
+            .join(tests, [group, "feature"], "left").join(counted, [group, "feature"], "left")
+            .select(group, "feature", "ordinal", F.coalesce("value_count", F.lit(0)).alias("value_count"),
+                    F.when(chosen, CHI2_TEST).otherwise(KS_TEST).alias("test"), *_test_columns(
+                        F.coalesce("stat", F.lit(0.0)), F.coalesce("p", F.lit(1.0)), significance)))
 
 
 def drift_details(baseline: DataFrame, new: DataFrame, categorical=CATEGORICAL_FEATURES,
@@ -164,24 +224,28 @@ def drift_details(baseline: DataFrame, new: DataFrame, categorical=CATEGORICAL_F
         "feature", "ordinal", "test", "statistic", "p_value", "drift_detected")
 
 
-def drift_summary(details: DataFrame) -> DataFrame:
-    """One row: features tested and drifted, drift ratio, verdict and the
-    drifted names in column order."""
+def verdict(ratio):
+    """What a share of drifted features means."""
+    return (F.when(ratio >= 0.3, "significant_drift").when(ratio >= 0.1, "moderate_drift")
+            .otherwise("no_drift"))
+
+
+def drift_summary(details: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row (per ``keys``): features tested and drifted, drift ratio, verdict
+    and the drifted names in column order."""
     n = F.count(F.lit(1))
     drifted = F.count_if("drift_detected")
     ratio = F.coalesce(F.try_divide(drifted.cast("double"), n.cast("double")), F.lit(0.0))
-    agg = details.agg(
+    agg = details.groupBy(*keys).agg(
         n.cast("int").alias("total_features_tested"),
         drifted.cast("int").alias("features_with_drift"),
         ratio.alias("_ratio"),
         F.transform(F.array_sort(F.collect_list(F.when(
             F.col("drift_detected"), F.struct("ordinal", "feature")))),
             lambda x: x.getField("feature")).alias("drifted_features"))
-    verdict = (F.when(F.col("_ratio") >= 0.3, "significant_drift")
-               .when(F.col("_ratio") >= 0.1, "moderate_drift").otherwise("no_drift"))
-    return agg.select("total_features_tested", "features_with_drift",
+    return agg.select(*keys, "total_features_tested", "features_with_drift",
                       round_half_even(F.col("_ratio"), 4).alias("drift_ratio"),
-                      verdict.alias("verdict"), "drifted_features")
+                      verdict(F.col("_ratio")).alias("verdict"), "drifted_features")
 
 
 def drift_ranking(details: DataFrame) -> DataFrame:
@@ -202,56 +266,36 @@ def drift_ranking(details: DataFrame) -> DataFrame:
 
 
 def approx_ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
-                    bins: int = 2000, significance: float = 0.05) -> DataFrame:
-    """KS statistics from equal-depth bins of the pooled values of each feature.
-
-    Bin edges are approximate quantiles (one aggregate, at most ``bins``
-    edges per feature); each side is counted per bin and the distribution
-    gap is evaluated at every edge.  The gap inside a bin can exceed the gap
-    at its edges by at most that bin's share of either side, about 1/bins of
-    the pooled rows.  P-values use the asymptotic Kolmogorov distribution.
+                    points: int = 1000, k: int = 4000, significance: float = 0.05) -> DataFrame:
+    """KS statistics from one quantile sketch per feature and side.
+
+    The sketches (KLL, built in) merge on every task, so nothing is ranked and no
+    value is shuffled.  Each side is then stood for by ``points`` evenly ranked
+    values, which places a rank within 1/points; a sketch of ``k`` = 4000 is off by
+    about another 0.001.  P-values use the asymptotic Kolmogorov distribution.
     """
-    import numpy as np
+    from pyspark.sql import Window
 
     spark = baseline.sparkSession
     both = _long(baseline, features, 0).unionByName(_long(new, features, 1))
-    probs = [i / bins for i in range(1, bins)]
-    edges = both.groupBy("feature").agg(
-        F.percentile_approx("value", probs, 10 * bins).alias("edges"))
-    edge_map = {r["feature"]: np.unique(np.asarray(r["edges"], dtype=float))
-                for r in edges.collect()}
-    shared = spark.sparkContext.broadcast(edge_map)
-
-    @pandas_udf(IntegerType())
-    def _bin(feature: pd.Series, value: pd.Series) -> pd.Series:
-        out = np.empty(len(value), dtype=np.int32)
-        table = shared.value
-        for name in feature.unique():
-            mask = (feature == name).to_numpy()
-            out[mask] = np.searchsorted(table[name], value[mask].to_numpy(), side="left")
-        return pd.Series(out)
-
-    counted = both.withColumn("bin", _bin("feature", "value")).groupBy("feature", "bin").agg(
-        F.count_if(F.col("side") == 0).alias("a"), F.count_if(F.col("side") == 1).alias("b"))
-    from pyspark.sql import Window
-
-    totals = counted.groupBy("feature").agg(F.sum("a").alias("m"), F.sum("b").alias("n"))
-    w = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counted.select("feature", F.sum("a").over(w).alias("ca"),
-                         F.sum("b").over(w).alias("cb"))
-    d = cum.join(F.broadcast(totals), "feature").groupBy("feature", "m", "n").agg(
-        F.max(F.abs(F.try_divide(F.col("ca"), F.col("m"))
-                    - F.try_divide(F.col("cb"), F.col("n")))).alias("d"))
-    summary = _feature_list(spark, features).join(d, "feature", "left")
-    empty = F.coalesce(F.col("m"), F.lit(0)).eqNullSafe(0) | F.coalesce(F.col("n"), F.lit(0)).eqNullSafe(0)
-    summary = summary.select(
-        "feature", "ordinal",
-        F.when(empty, F.lit(0.0)).otherwise(F.col("d")).alias("stat"),
-        F.when(empty, F.lit(1.0)).otherwise(_ks_asymptotic("d", "m", "n")).alias("p"))
-    return summary.select("feature", "ordinal",
-                          round_half_even(F.col("stat"), 4).alias("statistic"),
-                          round_half_even(F.col("p"), 4).alias("p_value"),
-                          (F.col("p") < significance).alias("drift_detected"))
+    sides = materialize(both.groupBy("feature", "side").agg(
+        F.kll_sketch_agg_double("value", k).alias("sketch"), F.count(F.lit(1)).alias("rows")))
+    first = F.col("side") == 0
+    sizes = sides.groupBy("feature").agg(F.sum(F.when(first, F.col("rows"))).alias("m"),
+                                         F.sum(F.when(~first, F.col("rows"))).alias("n"))
+    ranks = F.array(*[F.lit(i / points) for i in range(1, points + 1)])
+    values = sides.select("feature", "side", F.explode(
+        F.kll_sketch_get_quantile_double("sketch", ranks)).alias("value"))
+    # at most 2 * points rows of a feature
+    so_far = Window.partitionBy("feature").orderBy("value")
+    gap = F.abs(F.sum(F.when(first, 1).otherwise(-1)).over(so_far)) / points
+    d = (values.select("feature", gap.alias("gap")).groupBy("feature").agg(F.max("gap").alias("gap"))
+         .join(sizes, "feature").where(F.col("m").isNotNull() & F.col("n").isNotNull())
+         .select("feature", "m", "n", F.col("gap").alias("d")))
+    # a feature without values on one side shows no drift
+    return _feature_list(spark, features).join(d, "feature", "left").withColumn(
+        "p", F.when(F.col("d").isNull(), 1.0).otherwise(_ks_asymptotic("d", "m", "n"))).select(
+        "feature", "ordinal", *_test_columns(F.coalesce("d", F.lit(0.0)), F.col("p"), significance))
 
 
 # Preset what-if shifts of the drift simulation: multiply, or add then cap at 1.

@@ -112,3 +112,21 @@ def column_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Null and rule-violation counts for every column of the raw tables."""
     parts = [column_checks_of(name, tables[name]) for name in PRIMARY_KEYS if name in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column.
+
+    Each column is counted on its own: a scan reads that column alone, and equal
+    values are summed before they are shuffled.
+    """
+    def profile(column: str) -> DataFrame:
+        values = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        return values.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_loaded"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "rows_loaded",
+            "null_count", "distinct_count")
+
+    return reduce(DataFrame.unionByName, [profile(c) for c in table.columns])

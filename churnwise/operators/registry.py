@@ -48,8 +48,9 @@ def latest_model(runs: DataFrame, names: list[str] = SERVING_NAMES) -> DataFrame
     (none when no name has a version)."""
     registered = runs.where(F.col("model_name").isin(*names) & F.col("version").isNotNull())
     priority = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    saved = ["model_path"] if "model_path" in runs.columns else []
     best = registered.agg(F.max_by(
-        F.struct("model_name", "version", "run_id", "start_time", "feature_names", "params"),
+        F.struct("model_name", "version", "run_id", "start_time", "feature_names", "params", *saved),
         F.struct((-priority[F.col("model_name")]).alias("p"), F.col("version"),
                  F.col("start_time"), F.col("run_id"))).alias("m"))
     return best.where(F.col("m").isNotNull()).select("m.*")

@@ -49,7 +49,7 @@ def chi2_drift(spark: SparkSession, data_dir: str, baseline=BASELINE_DATE,
 
 def approx_ks_drift(spark: SparkSession, data_dir: str, baseline=BASELINE_DATE,
                     current=CURRENT_DATE) -> DataFrame:
-    """KS statistics from binned distributions, for tables too large to rank."""
+    """KS statistics from quantile sketches, for tables too large to rank."""
     base, new = baseline_and_current(spark, data_dir, baseline, current)
     numeric = [f for f in FEATURES if f not in CATEGORICAL_FEATURES]
     return drift.approx_ks_drift(base, new, numeric).drop("ordinal")
@@ -129,3 +129,23 @@ def drift_report_details(spark: SparkSession, data_dir: str, path: str | None =
     elif not path_exists(spark, path):
         path = None
     return reports.read_drift_report_details(spark, path)
+
+
+def weekly_request_drift(spark: SparkSession, data_dir: str, as_of=CURRENT_DATE,
+                         store: str | None = None) -> DataFrame:
+    """Each week's feature values received for scoring, tested against the feature
+    table, with a verdict and a saved report per week."""
+    from churnwise.plans.scoring import parsed_requests, request_records
+    from churnwise.session import materialize
+    from churnwise.sources.raw import ChurnTables
+
+    store = store or store_root(spark)
+    records = request_records(parsed_requests(ChurnTables(spark, data_dir).scoring_requests))
+    week = F.trunc(F.col("received_at").cast("date"), "week").alias("week")
+    # outer: a record without any field still makes its week appear
+    values = records.select(week, F.explode_outer("features").alias("feature", "value"))
+    tests = materialize(drift.drift_by_group(feature_table(spark, data_dir, as_of), values, "week", FEATURES))
+    summary = materialize(drift.drift_summary(tests, ("week",)))
+    reports.write_group_reports(summary, tests, "week", store, data_dir, kind="weekly_report")
+    return tests.join(F.broadcast(summary.select("week", "verdict")), "week").select(
+        "week", "feature", "value_count", "test", "statistic", "p_value", "drift_detected", "verdict")

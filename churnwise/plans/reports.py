@@ -22,6 +22,7 @@ from churnwise.sources.raw import ChurnTables
 
 BANDS = [("low", 1), ("medium", 2), ("high", 3)]
 KEY_FEATURES = ["tenure_days", "avg_mrr", "ticket_count", "total_usage_minutes"]
+SHOWN_FEATURES = KEY_FEATURES + ["avg_satisfaction", "escalation_rate"]
 
 
 def _scored_base(spark: SparkSession, data_dir: str):
@@ -29,9 +30,10 @@ def _scored_base(spark: SparkSession, data_dir: str):
     t = ChurnTables(spark, data_dir)
     ft = feature_table(spark, data_dir)
     model = serving_model(spark, data_dir, table=ft)
-    probs = models.probabilities(model, ft, ["account_id"])
-    feats = ft.select("account_id", *KEY_FEATURES)
-    return t.accounts, probs.join(feats, "account_id", "inner")
+    # what reports show goes through scoring with the row, apart from the model's inputs
+    rows = ft.withColumn("shown", F.struct(*SHOWN_FEATURES))
+    probs = models.probabilities(model, rows, ["account_id", "shown"])
+    return t.accounts, probs.select("account_id", "p", "shown.*")
 
 
 def _accounts_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +215,9 @@ def scenario_match(spark: SparkSession, data_dir: str, plan: str = "Pro",
                    n: int = 3) -> DataFrame:
     """The n riskiest accounts matching a what-if profile, relaxing the filters
     when too few match."""
-    return scenario_rows(spark, data_dir, plan, industry, usage_band, ticket_band, n) \
-        .drop("_p_raw")
+    return scenario_rows(spark, data_dir, plan, industry, usage_band, ticket_band, n).select(
+        "rank", "account_id", "probability", "tier", "plan_tier", "industry", "total_usage_minutes",
+        "ticket_count")
 
 
 def scenario_rows(spark: SparkSession, data_dir: str, plan: str = "Pro",
@@ -260,29 +263,26 @@ def scenario_rows(spark: SparkSession, data_dir: str, plan: str = "Pro",
     return picked.select(
         F.row_number().over(order).cast("int").alias("rank"), "account_id", "probability",
         F.lit(tier).alias("tier"), "plan_tier", "industry", "total_usage_minutes",
-        F.col("ticket_count").cast("long"), F.col("p").alias("_p_raw"))
+        F.col("ticket_count").cast("long"), F.col("p").alias("_p_raw"), "tenure_days", "avg_mrr",
+        "avg_satisfaction", "escalation_rate")
 
 
 def scenario_comparison(spark: SparkSession, data_dir: str, **profile) -> DataFrame:
-    """The scenario matches as a display table of twelve formatted columns."""
+    """The scenario matches side by side, as a display table of twelve columns."""
     m = scenario_rows(spark, data_dir, **profile)
-    acc = ChurnTables(spark, data_dir).accounts.select("account_id", "account_name",
-                                                        "churn_flag", "seats")
-    rows = m.join(acc, "account_id", "left").orderBy("rank")
-    return rows.select(
-        F.col("rank").alias("Rank"),
-        F.concat_ws(" ", F.col("account_name"), F.concat(F.lit("("), "account_id", F.lit(")")))
-        .alias("Customer"),
-        F.upper("plan_tier").alias("Plan"),
-        F.initcap("industry").alias("Industry"),
-        F.format_string("%.1f%%", F.col("probability") * 100).alias("Churn Probability"),
-        F.initcap(request_band(F.col("_p_raw"))).alias("Risk"),
-        F.format_number("total_usage_minutes", 0).alias("Usage (mins)"),
-        F.col("ticket_count").cast("string").alias("Tickets"),
-        F.format_number(F.col("seats").cast("double"), 0).alias("Seats"),
-        F.when(F.col("churn_flag"), "Yes").otherwise("No").alias("Churned"),
-        F.initcap(F.regexp_replace("tier", "_", " ")).alias("Match"),
-        F.col("account_id").alias("Account ID"))
+    names = ChurnTables(spark, data_dir).accounts.select("account_id", "account_name", "churn_flag")
+    share = F.format_string("%.1f%%", F.col("probability") * 100)
+    return names.join(F.broadcast(m), "account_id").orderBy("rank").select(
+        F.coalesce("account_name", "account_id").alias("Customer"),
+        F.col("plan_tier").alias("Plan"), F.col("industry").alias("Industry"),
+        share.alias("Churn Probability"), F.upper(request_band(F.col("_p_raw"))).alias("Risk"),
+        F.col("tenure_days").cast("int").alias("Tenure (days)"),
+        F.format_number("avg_mrr", 0).alias("Average MRR ($)"),
+        F.format_number("total_usage_minutes", 0).alias("Usage (minutes)"),
+        F.col("ticket_count").alias("Tickets"),
+        F.format_number("avg_satisfaction", 1).alias("Satisfaction"),
+        F.format_string("%.0f%%", F.col("escalation_rate") * 100).alias("Escalated"),
+        F.when(F.col("churn_flag"), "yes").otherwise("no").alias("Churned"))
 
 
 def scenario_summary(spark: SparkSession, data_dir: str, **profile) -> DataFrame:

@@ -86,13 +86,19 @@ def _fingerprint(text: str) -> str:
 
 
 def serving_model(spark: SparkSession, data_dir: str, store: str | None = None,
-                  table: DataFrame | None = None) -> PipelineModel:
-    """The registry's serving model, loaded from the store (fitted and saved
-    there first when the registry names no artifact)."""
+                  table: DataFrame | None = None, history: DataFrame | None = None) -> PipelineModel:
+    """The serving model of ``history`` (by default the landed run table).
+
+    A model saved with its run is loaded; for a run without one, a model is fitted
+    with the run's settings and saved in the store on first use."""
     store = store or store_root(spark)
-    info = registry.latest_model(ChurnTables(spark, data_dir).model_runs).first()
+    if history is None:
+        history = ChurnTables(spark, data_dir).model_runs
+    info = registry.latest_model(history).first()
     if info is None:
         raise LookupError("the run history registers no model version")
+    if "model_path" in info and info["model_path"]:
+        return PipelineModel.load(info["model_path"])
     from churnwise.session import unique_suffix
     from churnwise.sources import store as stored
 

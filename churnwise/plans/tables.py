@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import quality
-from churnwise.session import join_path, store_root
+from churnwise.session import join_path, store_root, unique_suffix
+from churnwise.sources.csv import read_clean_csv
 from churnwise.sources.raw import CLEANERS, ChurnTables, read_raw, table_path
 from churnwise.sources.runs import path_exists
 from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS
+from churnwise.sources.store import remove_own_folder
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +157,28 @@ def account_segment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("churn_rate", round_half_even(
         F.col("churned_count") / F.col("account_count"), 4))
 
+
+def ingest_csv_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load the five raw tables from headered CSV files in ``folder/<table>``, clean
+    them, replace the stored tables, and report the contents of every stored column.
+
+    All headers are checked first, and all rows are parsed into a folder of this
+    load's own; only then are the stored tables replaced, parents first.  A faulty
+    export therefore leaves them as they were.
+    """
+    store = store or store_root(spark)
+    exports = {name: read_clean_csv(spark, join_path(folder, name), name) for name in LOAD_ORDER}
+    incoming = join_path(store, "incoming", unique_suffix())
+    for name, table in exports.items():
+        table.write.parquet(join_path(incoming, name))
+    profiles = []
+    for name, table in exports.items():
+        parsed = spark.read.schema(table.schema).parquet(join_path(incoming, name))
+        path = stored_table_path(store, name)
+        parsed.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(table.schema).parquet(path)
+        if stored.count() != parsed.count():
+            raise RuntimeError(f"{path} does not hold all rows of the export")
+        profiles.append(quality.column_profile(stored, name))
+    remove_own_folder(spark, incoming)
+    return reduce(DataFrame.unionByName, profiles)

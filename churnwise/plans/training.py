@@ -18,8 +18,9 @@ from churnwise.operators.selection import standardize
 from churnwise.plans.drift import detect_feature_drift
 from churnwise.plans.features import build_churn_features, feature_table, feature_table_path
 from churnwise.plans.modeling import selected_features
-from churnwise.plans.scoring import record_run
-from churnwise.session import materialize, store_root
+from churnwise.plans.scoring import record_run, serving_model
+from churnwise.session import join_path, materialize, store_root, unique_suffix
+from churnwise.sources import runs
 from churnwise.sources.raw import ChurnTables
 from churnwise.sources.schemas import FEATURES
 
@@ -182,8 +183,6 @@ def selected_model(spark: SparkSession, data_dir: str, store: str | None = None)
 
     from pyspark.ml import PipelineModel
 
-    from churnwise.sources import runs
-
     store = store or store_root(spark)
     history = runs.run_history(spark, store, ChurnTables(spark, data_dir).model_runs)
     recorded = (history.where(F.col("run_name").startswith("v3_") & F.col("model_path").isNotNull())
@@ -209,11 +208,11 @@ def challenger_metrics(spark: SparkSession, data_dir: str, table: DataFrame | No
                        threshold: float = 0.5):
     """Fit a challenger forest on the champion's features still present (all
     68 when the champion has none) and evaluate it on the test split."""
-    runs = ChurnTables(spark, data_dir).model_runs
-    champ = registry.champion_lookup(runs).first()
+    landed = ChurnTables(spark, data_dir).model_runs
+    champ = registry.champion_lookup(landed).first()
     names = None
     if champ["run_id"] is not None:
-        row = runs.where(F.col("run_id") == champ["run_id"]).select("feature_names").first()
+        row = landed.where(F.col("run_id") == champ["run_id"]).select("feature_names").first()
         names = list(row[0]) if row and row[0] else None
     table = table if table is not None else feature_table(spark, data_dir)
     features = [f for f in (names or FEATURES) if f in table.columns]
@@ -269,3 +268,25 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, store: str | None = Non
     return out.select("verdict", "action", "champion_auc",
                       round_half_even(F.col("challenger_auc"), 4).alias("challenger_auc"),
                       round_half_even(F.col("improvement"), 4).alias("improvement"))
+
+
+def serve_promoted_model(spark: SparkSession, data_dir: str, store: str | None = None,
+                         baseline=_dt.date(2024, 9, 30), current=_dt.date(2024, 12, 31)) -> DataFrame:
+    """Run the retraining loop, then score every account with the newest registered
+    model, so that a promoted challenger serves next.
+
+    The run history in ``store`` is continued.  Without one, a new history starts from
+    the landed run table, in its own folder.
+    """
+    own = store or join_path(store_root(spark), "retraining", unique_suffix())
+    landed = ChurnTables(spark, data_dir).model_runs
+    runs.run_history(spark, own, landed)
+    action = retrain_on_drift(spark, data_dir, own, baseline, current).first()["action"]
+    history = runs.run_history(spark, own, landed)
+    served = registry.latest_model(history).first()
+    table = feature_table(spark, data_dir, current)
+    # models fitted for runs that came without one are shared by all jobs
+    model = serving_model(spark, data_dir, store, table, history)
+    scores = models.table_scores(models.probabilities(model, table, ["account_id"]), ["account_id"])
+    return scores.select("*", F.lit(action).alias("action"), F.lit(served["model_name"]).alias("model_name"),
+                         F.lit(served["version"]).cast("int").alias("version"))

@@ -1,17 +1,16 @@
 """Headered CSV exports of the raw churn tables, read with declared schemas.
 
-Every column is read as text and then cast to its declared type with ANSI
-casts, so a date or number that does not parse fails the load instead of
-becoming a silent null.  The three columns documented as lenient
+Every column is read as text, by name, and then cast to its declared type; a date
+or number that does not parse fails the load instead of becoming a silent null.
+Empty text is null.  Text may hold line breaks, so each file is read by one task:
+export large tables as many files.  The three columns documented as lenient
 (subscription ``end_date``, ticket ``closed_at`` and ``satisfaction_score``)
 are parsed leniently, and booleans accept ``true``/``false`` (any case) and
 ``1``/``0``, with empty text as null.
 
 Usage exports without position columns get them here: ``source_file`` is the
 file name and ``source_line`` the line in that file (header is line 1).  The
-line is derived from the split's byte offset and a per-split row id captured
-before any shuffle, numbered within each file; export files are bounded in
-size, so one file's rows fit in one task.
+line is its row's place in the file.
 """
 
 from __future__ import annotations
@@ -20,14 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from churnwise.sources.raw import CLEANERS
+from churnwise.sources.raw import CLEANERS, WHITE_SPACE
 from churnwise.sources.schemas import RAW_SCHEMAS
 
 #: Columns whose text is parsed leniently by the cleaners, not cast strictly.
 LENIENT = {("subscriptions", "end_date"), ("support_tickets", "closed_at"),
            ("support_tickets", "satisfaction_score")}
-#: Tables whose free text may span lines.
-MULTILINE = {"churn_events"}
 POSITION_COLUMNS = ("source_file", "source_line")
 
 
@@ -40,18 +37,23 @@ def _boolean(text: Column) -> Column:
 
 def _strict(text: Column, dtype) -> Column:
     if isinstance(dtype, StringType):
-        return text
+        return F.when(text != "", text)
     if isinstance(dtype, BooleanType):
         return _boolean(text)
-    empty = text.isNull() | (F.trim(text) == "")
-    return F.when(empty, F.lit(None).cast(dtype)).otherwise(F.trim(text).cast(dtype))
+    value = F.btrim(text, F.lit(WHITE_SPACE))
+    problem = F.raise_error(F.concat(F.lit(f"not a value of type {dtype.simpleString()}: "), text))
+    return F.when(value != "", F.coalesce(value.try_cast(dtype), problem.cast(dtype)))
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One raw table from headered CSV files at ``path``, typed like the
     Parquet tables (position columns added for usage exports lacking them)."""
     schema = RAW_SCHEMAS[table]
-    header = spark.read.option("header", True).csv(path).columns
+    first = spark.read.option("escape", '"').csv(path).first()
+    header = [name for name in first or () if name is not None]
+    repeated = sorted({name for name in header if [n.lower() for n in header].count(name.lower()) > 1})
+    if repeated:
+        raise ValueError(f"{path} repeats the columns {', '.join(repeated)}")
     has_positions = all(c in header for c in POSITION_COLUMNS)
     fields = [f for f in schema if has_positions or f.name not in POSITION_COLUMNS]
     missing = [f.name for f in fields if f.name not in header]
@@ -60,7 +62,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     # Columns go by name, in the order of the header; a file with another order fails the load.
     text_schema = StructType([StructField(name, StringType(), True) for name in header])
     reader = (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
-              .option("multiLine", table in MULTILINE).option("mode", "FAILFAST")
+              .option("multiLine", True).option("mode", "FAILFAST")
               .schema(text_schema))
     raw = reader.csv(path)
     typed = raw.select(*[

@@ -41,15 +41,33 @@ def write_drift_report(summary: DataFrame, details: DataFrame, store: str, sourc
     """Write one JSON report (summary plus a per-feature detail map) into a new
     folder named by kind, source folder of the data and time; earlier reports are
     kept.  Returns its path."""
-    stamp = _dt.datetime.now(_dt.timezone.utc)
-    name = f"{_prefix(kind, source)}{stamp.strftime('%Y%m%dT%H%M%S%f')}_{unique_suffix()}"
-    path = join_path(report_folder(store), name)
-    detail_map = details.agg(F.map_from_entries(F.collect_list(F.struct(
+    path = _new_report_path(store, source, kind)
+    _report_rows(summary, details).coalesce(1).write.mode("error").json(path)
+    return path
+
+
+def _new_report_path(store: str, source: str, kind: str) -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return join_path(report_folder(store), f"{_prefix(kind, source)}{stamp}_{unique_suffix()}")
+
+
+def _report_rows(summary: DataFrame, details: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    tests = details.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
         "feature", F.struct("statistic", "p_value", "drift_detected", "test")))).alias("feature_details"))
-    report = summary.crossJoin(detail_map).select(
-        F.lit(stamp.isoformat()).alias("timestamp"), "total_features_tested",
-        "features_with_drift", "drift_ratio", "verdict", "drifted_features", "feature_details")
-    report.coalesce(1).write.mode("error").json(path)
+    both = summary.join(tests, list(keys)) if keys else summary.crossJoin(tests)
+    return both.select(
+        *keys, F.lit(_dt.datetime.now(_dt.timezone.utc).isoformat()).alias("timestamp"),
+        "total_features_tested", "features_with_drift", "drift_ratio", "verdict", "drifted_features",
+        "feature_details")
+
+
+def write_group_reports(summary: DataFrame, details: DataFrame, group: str, store: str, source: str,
+                        kind: str) -> str:
+    """Write one JSON report per group, each in its own folder ``<group>=<value>``
+    below a new one; earlier reports are kept.  Returns the new folder."""
+    path = _new_report_path(store, source, kind)
+    (_report_rows(summary, details, (group,)).repartition(group)
+     .write.mode("error").partitionBy(group).json(path))
     return path
 
 

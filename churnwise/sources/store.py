@@ -84,3 +84,9 @@ def stored_or_built(spark: SparkSession, folder: str, build: Callable[[], DataFr
             writer = writer.partitionBy(*partition_by)
         writer.parquet(found)
     return spark.read.parquet(found)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

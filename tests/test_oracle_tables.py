@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnwise.plans import features, modeling, reports, scoring, tables
+from churnwise.plans import features, modeling, movement, reports, scoring, tables
 from churnwise.plans import sql as oracle
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -32,6 +32,9 @@ TABLE_JOBS = {
     "interaction_features": features.interaction_features,
     "build_churn_features": features.build_churn_features,
     "top_revenue_at_risk": features.top_revenue_at_risk,
+    "churn_event_reasons": movement.churn_event_reasons,
+    "monthly_revenue_movement": movement.monthly_revenue_movement,
+    "signup_cohort_retention": movement.signup_cohort_retention,
 }
 OTHER_JOBS = {
     "champion_lookup": scoring.champion_lookup,
