@@ -10,7 +10,8 @@
     that advance in both texts, less a cost for the words between them.
 3.  Alignment: the words of both texts are compared along each chain, between
     its segments and beyond its ends.  A passage counts from 50 words and four
-    fifths of equal words.
+    fifths of equal words.  A chain with fewer equal words is split where it has the
+    most unequal ones, and each part judged on its own.
 
 Null and empty texts, and texts under 50 words, have no passages.  Rows that
 share an id are one document and don't repeat each other.  Of equal documents,
@@ -180,40 +181,92 @@ def _source_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["source_id", "low", "high", "words"])
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
+def _ahead(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """For each start of ``a``, the lengths of its longest common subsequences with all starts of ``b``."""
     row = np.zeros(len(b) + 1, dtype=np.int32)
+    yield row
     for value in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == value)))
-    return int(row[-1])
-
-
-def _extend(equal: np.ndarray) -> tuple[int, int]:
-    """How far a passage goes on, and how many words of that are equal."""
-    if not len(equal):
-        return 0, 0
+        after = np.zeros_like(row)
+        after[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == value)))
+        row = after
+        yield row
+
+
+def common(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Places in both texts of the words of a longest common subsequence."""
+    if len(a) > 1 and len(a) * len(b) > 1 << 21:  # halves, so that memory stays small
+        half = len(a) // 2
+        for left in _ahead(a[:half], b):
+            pass
+        for right in _ahead(a[half:][::-1], b[::-1]):
+            pass
+        cut = int(np.argmax(left + right[::-1]))
+        return common(a[:half], b[:cut]) + [(x + half, y + cut) for x, y in common(a[half:], b[cut:])]
+    rows = [row.tolist() for row in _ahead(a, b)]
+    x, y, pairs = len(a), len(b), []
+    while rows[x][y]:
+        if rows[x - 1][y] == rows[x][y]:
+            x -= 1
+        elif rows[x][y - 1] == rows[x][y]:
+            y -= 1
+        else:
+            x, y = x - 1, y - 1
+            pairs.append((x, y))
+    return pairs[::-1]
+
+
+def _extend(equal: np.ndarray) -> int:
+    """How far a passage goes on."""
     score = np.cumsum(np.where(equal, 1, -3))
-    lost = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > 12)
+    lost = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > 24)
     score = score[:lost[0]] if len(lost) else score
-    best = int(np.argmax(score)) if len(score) else 0
-    return (best + 1, int(equal[:best + 1].sum())) if len(score) and score[best] > 0 else (0, 0)
+    return int(np.argmax(score)) + 1 if len(score) and score.max() > 0 else 0
+
 
+def passages(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Bounds in both texts, and the number of equal words, of the passages among equal words at ``x`` and ``y``.
 
-def align(text: np.ndarray, source: np.ndarray, segments: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Bounds in both texts and the number of equal words of a chain's passage."""
-    equal = 0
+    The whole is one passage if enough of its words are equal.  Otherwise the part
+    with the most equal words, less a cost for each unequal one, is judged, and what
+    lies before and after it.  The cost goes up until every part left has enough.
+    """
+    gaps = np.maximum(np.diff(x, prepend=x[:1]), np.diff(y, prepend=y[:1])) - 1
+    gaps[:1] = 0
+    found, waiting = [], [(0, len(x), 1)]
+    while waiting:
+        a, b, cost = waiting.pop()
+        if b - a < LEAST_EQUAL * LEAST_WORDS:
+            continue
+        sizes = x[b - 1] + 1 - x[a], y[b - 1] + 1 - y[a]
+        if min(sizes) >= LEAST_WORDS and b - a >= LEAST_EQUAL * max(sizes):
+            found.append((int(x[a]), int(x[b - 1]) + 1, int(y[a]), int(y[b - 1]) + 1, b - a))
+        elif cost <= 4:  # at four, a part has more than four equal words for each unequal one
+            total = np.cumsum(1 - cost * gaps[a:b])
+            before = total - 1  # of a part that begins with this word
+            least = np.minimum.accumulate(before)
+            end = int(np.argmax(total - least))
+            start = int(np.argmin(before[:end + 1]))
+            waiting += [(a, a + start, cost), (a + start, a + end + 1, cost + 1), (a + end + 1, b, cost)]
+    return sorted(found)
+
+
+def align(text: np.ndarray, source: np.ndarray, segments: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Bounds in both texts and the number of equal words of each passage along a chain."""
+    x, y, _ = segments[0]
+    reach = min(x, y)
+    back = _extend((text[x - reach:x] == source[y - reach:y])[::-1])
+    end_x, end_y = segments[-1][:2] + segments[-1][2]
+    reach = min(len(text) - end_x, len(source) - end_y)
+    on = _extend(text[end_x:end_x + reach] == source[end_y:end_y + reach])
+    segments = np.concatenate([[(x - back, y - back, back)], segments, [(end_x, end_y, on)]])
+    places = []
     end_x, end_y = segments[0][:2]
     for x, y, size in segments:
         if x > end_x and y > end_y:
-            equal += _common(text[end_x:x], source[end_y:y])
-        equal += int((text[x:x + size] == source[y:y + size]).sum())
+            places.append(np.array(common(text[end_x:x], source[end_y:y]), dtype=np.int64).reshape(-1, 2) + [end_x, end_y])
+        places.append(np.flatnonzero(text[x:x + size] == source[y:y + size])[:, None] + [x, y])
         end_x, end_y = x + size, y + size
-    x, y, _ = segments[0]
-    reach = min(x, y)
-    back, more = _extend((text[x - reach:x] == source[y - reach:y])[::-1])
-    reach = min(len(text) - end_x, len(source) - end_y)
-    on, also = _extend(text[end_x:end_x + reach] == source[end_y:end_y + reach])
-    return int(x - back), int(end_x + on), int(y - back), int(end_y + on), equal + more + also
+    return passages(*np.concatenate(places).T)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +280,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = code[words.first[i]:words.first[i + 1]]
                 for c in found:
                     segments = np.array(c["segments"], dtype=np.int64).reshape(-1, 3) - [0, c["low"], 0]
-                    x, xe, y, ye, equal = align(own, np.frombuffer(c["words"], np.uint32), segments)
-                    if min(xe - x, ye - y) >= LEAST_WORDS and equal >= LEAST_EQUAL * max(xe - x, ye - y):
+                    for x, xe, y, ye, equal in align(own, np.frombuffer(c["words"], np.uint32), segments):
                         rows.append((doc, x, xe, c["source_id"], y + c["low"], ye + c["low"], equal))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names)
 

@@ -27,6 +27,23 @@ def test_planted_passages_are_found_with_their_bounds(spark):
     assert got == {(7, 0): (0, 55, 70, 125), (10, 0): (40, 95, 70, 125), (8, 1): (90, 289, 0, 200)}
 
 
+def test_shared_passages_around_own_text(spark):
+    rng = random.Random(8)
+    head, foot = made_up(rng, 60), made_up(rng, 60)
+    docs = {1: made_up(rng, 10) + head + foot, 2: head + made_up(rng, 60) + foot, 3: made_up(rng, 100) + foot}
+    rows = [(i, " ".join(w)) for i, w in docs.items()]
+    got = sorted(tuple(r)[:6] for r in R.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(2, 0, 60, 1, 10, 70), (2, 120, 180, 1, 70, 130), (3, 100, 160, 1, 70, 130)]
+
+
+def test_common_words_are_a_longest_subsequence():
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(0, 40, 1800), rng.integers(0, 40, 1500)
+    pairs = np.array(R.common(a, b))
+    *_, last = R._ahead(a, b)
+    assert len(pairs) == last[-1] and (np.diff(pairs, axis=0) > 0).all() and (a[pairs[:, 0]] == b[pairs[:, 1]]).all()
+
+
 def test_cut_leaves_first_copies_and_other_words(spark):
     rng = random.Random(4)
     own, passage = " ".join(made_up(rng, 20)), " ".join(made_up(rng, 80))
