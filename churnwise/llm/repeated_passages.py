@@ -1,14 +1,17 @@
 """Find and cut passages that repeat an earlier document, also with small changes.
 
-1.  Seeds: of every 16 runs of eight words in a row, the run with the smallest
-    code is kept.  Two texts that share 23 words in a row share a seed at least.
-    A seed in more than one document is matched with its first one, that with
-    the smallest id, so the matches grow with the text and not with the number
-    of pairs.
-2.  Chains: matches of a document and a source on one diagonal form segments.
+1.  Seeds: of every four runs of four words in a row, the run with the smallest
+    code is kept.  Seeds in one document only go, so a changed word leaves no trace
+    between the seeds around it.
+2.  Links: each seed is tied to the next one in its document.  Single seeds are common phrases; a link is nearly as rare as
+    a sentence.  It is matched with its first document, that with the smallest id,
+    so the matches grow with the text and not with the number of pairs.  Where a
+    passage is made of phrases from several earlier documents, the links across
+    their borders still lead to the first document with the whole.
+3.  Chains: matches of a document and a source on one diagonal form segments.
     A Fenwick tree over positions in the source finds the best chain of segments
     that advance in both texts, less a cost for the words between them.
-3.  Alignment: the words of both texts are compared along each chain, between
+4.  Alignment: the words of both texts are compared along each chain, between
     its segments and beyond its ends.  A passage counts from 50 words and four
     fifths of equal words.  A chain with fewer equal words is split where it has the
     most unequal ones, and each part judged on its own.
@@ -30,11 +33,10 @@ from pyspark.sql import functions as F
 from churnwise.llm import words as W
 from churnwise.llm.store import stored
 
-SEED, EVERY = 8, 16
+SEED, EVERY = 4, 4
+NEAR_LINK = 32  # words between the seeds of a link at most
 LEAST_WORDS = 50
 LEAST_EQUAL = 0.8
-#: Words of a chain at least: what is sure to lie between the seeds of 50 equal words.
-LEAST_CHAIN = LEAST_WORDS - 2 * (EVERY - 1) - 2
 GAP_COST = 0.3
 JOIN_GAP = 32  # matches on one diagonal, so near each other, are one segment
 MARGIN = 64  # source words fetched around a chain, also the grid of fetched spans
@@ -61,7 +63,7 @@ def seeds(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([np.zeros(EVERY - 1, np.uint64), least])
     chosen = np.flatnonzero(_sliding(padded, EVERY, np.maximum) == code)
     # Text that goes round, as "la la la", has one seed again and again.  One of every
-    # 16 words stays, and its place in the run becomes part of the code, so that runs
+    # four words stays, and its place in the run becomes part of the code, so that runs
     # in two texts match step by step.
     code = code[chosen]
     text = np.searchsorted(words.first, chosen, side="right")
@@ -85,6 +87,24 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array((at - words.first[text]).astype(np.int32))], ["code", "doc_id", "at"])
 
 
+def links(doc: np.ndarray, at: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the links between seeds, sorted by document and place, and the numbers of their first and last seeds."""
+    a = np.flatnonzero((doc[1:] == doc[:-1]) & (at[1:] - at[:-1] <= NEAR_LINK))
+    found = [(W.mix(code[a] * np.uint64(3) + code[a + 1]), a, a + 1)]
+    return tuple(np.concatenate(v) for v in zip(*found))
+
+
+def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _whole_groups(batches, "doc_id"):
+        doc, at, code = (table[c].to_numpy() for c in ("doc_id", "at", "code"))
+        new = np.ones(len(doc), dtype=bool)  # rows that share an id may share seeds
+        new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1]) | (code[1:] != code[:-1])
+        doc, at, code = doc[new], at[new], code[new].view(np.uint64)
+        link, a, b = links(doc, at.astype(np.int64), code)
+        yield pa.RecordBatch.from_arrays([pa.array(link.view(np.int64)), pa.array(doc[a]), pa.array(at[a]), pa.array(at[b])],
+                                         ["link", "doc_id", "at", "to"])
+
+
 def chain(x0: list[int], x1: list[int], y0: list[int], y1: list[int]) -> list[list[int]]:
     """Split segments ``x0:x1, y0:y1`` into chains that advance in x and y, the best first.
 
@@ -145,9 +165,14 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_groups(batches, "doc_id"):
-        doc, source, x, y = (table[c].to_numpy().astype(np.int64) for c in ("doc_id", "source_id", "at", "source_at"))
+        # Both seeds of a link are matches, and most seeds are in several links.
+        doc, source, x, y = (np.concatenate([table[a].to_numpy(), table[b].to_numpy()]).astype(np.int64) for a, b in (
+            ("doc_id", "doc_id"), ("source_id", "source_id"), ("at", "to"), ("source_at", "source_to")))
         order = np.lexsort((x, x - y, source, doc))
         doc, source, x, y = doc[order], source[order], x[order], y[order]
+        once = np.ones(len(doc), dtype=bool)
+        once[1:] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])
+        doc, source, x, y = doc[once], source[once], x[once], y[once]
         other = np.ones(len(doc), dtype=bool)
         other[1:] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])
         new = other.copy()
@@ -160,7 +185,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(groups.tolist(), np.append(groups[1:], len(first)).tolist()):
             xs, xe, ys, ye = (v[a:b].tolist() for v in (x0, x1, y0, y1))
             for own in chain(xs, xe, ys, ye):
-                if min(xe[own[-1]] - xs[own[0]], ye[own[-1]] - ys[own[0]]) >= LEAST_CHAIN:
+                if xe[own[-1]] - xs[own[0]] > SEED:  # a seed alone is a common phrase
                     low = max(0, ys[own[0]] - MARGIN) // MARGIN * MARGIN
                     rows.append((int(doc[first[a]]), int(source[first[a]]), low, (ye[own[-1]] // MARGIN + 2) * MARGIN,
                                  [v for i in own for v in (xs[i], ys[i], xe[i] - xs[i])]))
@@ -293,11 +318,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = texts.mapInArrow(_seed_rows, "code long, doc_id long, at int")
-    repeated = stored(found.groupBy("code").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-                      .where("source_id < last").drop("last"), "repeated-seeds")
-    shared = stored(found.join(repeated, "code"), "shared-seeds")
-    first = stored(shared.where("doc_id = source_id").groupBy("code").agg(F.min("at").alias("source_at")), "first-seeds")
-    matches = shared.where("doc_id <> source_id").join(first, "code").select("doc_id", "source_id", "at", "source_at")
+    repeated = stored(found.groupBy("code").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                      .where("low < high").select("code"), "repeated-seeds")
+    tied = stored(found.join(repeated, "code").repartition("doc_id").sortWithinPartitions("doc_id", "at", "code").mapInArrow(
+        _link_rows, "link long, doc_id long, at int, to int"), "links")
+    first = stored(tied.groupBy("link").agg(F.min(F.struct("doc_id", "at", "to")).alias("first"), F.max("doc_id").alias("last"))
+                   .where("first.doc_id < last").select("link", F.col("first.doc_id").alias("source_id"),
+                                                        F.col("first.at").alias("source_at"), F.col("first.to").alias("source_to")), "first-links")
+    matches = tied.join(first, "link").where("doc_id <> source_id").drop("link")
     chains = stored(matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
         _chains, "doc_id long, source_id long, low long, high long, segments array<long>"), "chains")
 

@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame
 
 from churnwise.session import join_path, store_root, unique_suffix
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared folder and read it back."""
     spark = df.sparkSession
     path = join_path(store_root(spark), "corpus", f"{name}-{unique_suffix()}")
-    df.write.parquet(path)
+    # Shuffle files of a written table are of no more use; without this they stay until the JVM collects garbage.
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -36,6 +36,20 @@ def test_shared_passages_around_own_text(spark):
     assert got == [(2, 0, 60, 1, 10, 70), (2, 120, 180, 1, 70, 130), (3, 100, 160, 1, 70, 130)]
 
 
+def test_copies_with_a_tenth_to_a_fifth_of_changed_words(spark):
+    # Texts made up for the test: each copy has other words in regular or random places.
+    rng = random.Random(9)
+    rows, changes = [], [range(7, 100, 8), range(9, 100, 10), range(11, 100, 12)] * 10 + [rng.sample(range(100), n) for n in (10, 15, 18) * 10]
+    for i, places in enumerate(changes):
+        passage = made_up(rng, 100)
+        copy = [f"other{rng.randrange(10**6)}" if k in places else w for k, w in enumerate(passage)]
+        rows += [(i, " ".join(made_up(rng, 30) + passage)), (1000 + i, " ".join(made_up(rng, 40) + copy + made_up(rng, 30)))]
+    got = R.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] == r["source_id"] + 1000 and 40 <= r["start"] < r["end"] <= 140 for r in got)
+    assert len({r["doc_id"] for r in got}) == len(changes)
+    assert sum(r["end"] - r["start"] for r in got) >= 90 * len(changes)
+
+
 def test_common_words_are_a_longest_subsequence():
     rng = np.random.default_rng(2)
     a, b = rng.integers(0, 40, 1800), rng.integers(0, 40, 1500)
