@@ -3,7 +3,8 @@
 1.  Seeds: of every four runs of four words in a row, the run with the smallest
     code is kept.  Seeds in one document only go, so a changed word leaves no trace
     between the seeds around it.
-2.  Links: each seed is tied to the next one in its document.  Single seeds are common phrases; a link is nearly as rare as
+2.  Links: each seed is tied to the next one in its document, and to all those in
+    the next 40 words.  Single seeds are common phrases; a link is nearly as rare as
     a sentence.  It is matched with its first document, that with the smallest id,
     so the matches grow with the text and not with the number of pairs.  Where a
     passage is made of phrases from several earlier documents, the links across
@@ -35,6 +36,8 @@ from churnwise.llm.store import stored
 
 SEED, EVERY = 4, 4
 NEAR_LINK = 32  # words between the seeds of a link at most
+#: Words between the first and last seed of a long link at most; 50 equal words are sure to hold one.
+LONG_LINK = 40
 LEAST_WORDS = 50
 LEAST_EQUAL = 0.8
 GAP_COST = 0.3
@@ -89,8 +92,18 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def links(doc: np.ndarray, at: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of the links between seeds, sorted by document and place, and the numbers of their first and last seeds."""
+    n = len(doc)
+    every = np.arange(n)
     a = np.flatnonzero((doc[1:] == doc[:-1]) & (at[1:] - at[:-1] <= NEAR_LINK))
     found = [(W.mix(code[a] * np.uint64(3) + code[a + 1]), a, a + 1)]
+    # Places of all documents on one line, too far apart for a link.
+    new = np.append(True, doc[1:] != doc[:-1])[:n]
+    first = np.maximum.accumulate(np.where(new, every, 0))
+    shift = np.cumsum(np.where(new, np.append(0, at[:-1])[:n] + LONG_LINK + 1, 0))
+    line = at + shift
+    last = np.searchsorted(line, line + LONG_LINK, side="right") - 1
+    a = np.flatnonzero((last > every + 1) & (first[last] == first))
+    found.append((W.runs(code, a, last[a] + 1), a, last[a]))
     return tuple(np.concatenate(v) for v in zip(*found))
 
 

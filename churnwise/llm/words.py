@@ -163,6 +163,13 @@ def windows(code: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def runs(code: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Codes of the runs ``start:end`` of any length."""
+    total = np.zeros(len(code) + 1, dtype=np.uint64)
+    np.cumsum(code * _powers(_BASE, len(code)), out=total[1:])
+    return mix((total[end] - total[start]) * _powers(_INVERSE, len(code) + 1)[start])
+
+
 def whole_windows(words: Words, size: int) -> np.ndarray:
     """First words of the runs of ``size`` words that lie within one text."""
     n = len(words.code) - size + 1

@@ -50,6 +50,15 @@ def test_copies_with_a_tenth_to_a_fifth_of_changed_words(spark):
     assert sum(r["end"] - r["start"] for r in got) >= 90 * len(changes)
 
 
+def test_passage_whose_halves_stand_in_earlier_documents(spark):
+    rng = random.Random(10)
+    passage = made_up(rng, 60)
+    docs = [passage[:30] + made_up(rng, 40), made_up(rng, 40) + passage[30:], made_up(rng, 20) + passage, passage + made_up(rng, 20)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(docs)]
+    got = [tuple(r)[:6] for r in R.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert got == [(3, 0, 60, 2, 20, 80)]
+
+
 def test_common_words_are_a_longest_subsequence():
     rng = np.random.default_rng(2)
     a, b = rng.integers(0, 40, 1800), rng.integers(0, 40, 1500)
