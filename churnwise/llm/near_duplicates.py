@@ -204,7 +204,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group, that with the smallest id, with its own columns."""
-    kept = (near_duplicate_groups(docs, doc_id, text).where("doc_id = component_id")
-            .select(F.col("doc_id").alias(doc_id)).distinct())
-    return docs.join(kept, doc_id, "left_semi").select(*docs.columns)
+    """One row of each group, with its own columns.
+
+    Ids may be missing or repeated: rows are told apart by a number of their own,
+    and of each group the row with the smallest id stays, null ids last.  Texts
+    without words are in no group and all stay.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    # Stored, as the numbers would change if the rows were read in another order.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_duplicate_groups(numbered, row, text).select(F.col("doc_id").alias(row), "component_id")
+    ids = numbered.select(row, F.col(doc_id).alias("id"))
+    kept = groups.join(ids, row).groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", row)).alias("first")).select(F.col(f"first.{row}").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)

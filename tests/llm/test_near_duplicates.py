@@ -59,10 +59,19 @@ def test_clusters_over_several_blocks(spark, monkeypatch):
 def test_empty_tables_repeated_rows_and_other_columns(spark):
     schema = "doc_id long, text string, sketch string, component long"
     docs = spark.createDataFrame([(5, "a b c d e f", "s", 1), (5, "a b c d e f", "s", 1), (9, "a b c d e f", None, 2)], schema)
-    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(5, "a b c d e f", "s", 1)] * 2
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(5, "a b c d e f", "s", 1)]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, "only one of its kind here"), (None, "a b c d e f"), (7, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"),
+            (3, "another text under that id"), (None, "twice without an id"), (None, "twice without an id"), (8, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert got == sorted([(None, "only one of its kind here"), (3, "a b c d e f"), (3, "another text under that id"),
+                          (None, "twice without an id"), (8, ""), (9, None)], key=str)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 70)] + [(3, 5), (5, 3), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(edges).collect()}
