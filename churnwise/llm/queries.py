@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, edited_counts, language_model, near_duplicates, packing, quality_rules, repeated_passages, url_filter
+from churnwise.llm import (clustering, decontamination, edited_counts, language_model, near_duplicates, packing, quality_rules,
+                           repeated_passages, resampling, simhash, url_filter)
+from churnwise.llm.store import stored
 
 #: Hosts and paths, with all subdomains, that are settled by hand; the longest rule wins.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -69,3 +71,27 @@ def count_masked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document before and after personal data are masked."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return edited_counts.with_edited_counts(docs, edited_counts.masking_edits(F.col("text"))).select("doc_id", "counts.*")
+
+
+def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance for the benchmark's distribution, and its rank if it is drawn."""
+    return resampling.draw_ranks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the inertia and a checksum of the centroid."""
+    found = clustering.cluster(_table(spark, data_dir, "embeddings"))
+    rows = stored(found.rows, "clusters")
+    centroids = spark.createDataFrame([(c, ",".join(map(str, x))) for c, x in enumerate(found.centroids)], "cluster int, centre string")
+    # One row for each cluster.
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(centroids, "cluster")
+    whole = sums.select("*", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))).alias("inertia"))
+    return rows.join(F.broadcast(whole), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256"))
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of those within three bits."""
+    return simhash.fingerprint_groups(_table(spark, data_dir, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
