@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm import words as W
-from churnwise.llm.tokens import text_ids, tokenizer_json, word_tokenizer
+from churnwise.llm.tokens import WordTokenizer, text_ids, tokenizer_json
 
 LENGTH = 4096
 END_ID = 2
@@ -120,7 +120,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id",
     key = docs.schema[doc_id].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(content.value)
+        encoder = WordTokenizer(content.value)  # goes with the task, so that idle workers don't hold it
         sequence = TaskContext.get().partitionId() << 36
         parts, size = [], 0
 
@@ -141,6 +141,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id",
                     parts, size = [], 0
         if parts:
             yield block()[0]
+        del encoder, parts
+        W.give_back()
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         packed, f"doc_id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

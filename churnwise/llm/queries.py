@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import (clustering, decontamination, edited_counts, language_model, near_duplicates, packing, quality_rules,
                            repeated_passages, resampling, simhash, url_filter)
-from churnwise.llm.store import stored
+from churnwise.llm.store import stored, use_small_batches
 
 #: Hosts and paths, with all subdomains, that are settled by hand; the longest rule wins.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -15,6 +15,7 @@ URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

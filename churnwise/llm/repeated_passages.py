@@ -18,7 +18,7 @@
     most unequal ones, and each part judged on its own.
 
 Null and empty texts, and texts under 50 words, have no passages.  Rows that
-share an id are one document and don't repeat each other.  Of equal documents,
+share an id don't repeat each other; rows without an id come last.  Of equal documents,
 all but that with the smallest id are one repeated passage.
 """
 
@@ -212,11 +212,16 @@ def _source_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in W.slices(batch):
             words = W.scan(part.column(1))
             code = words.code.astype(np.uint32)
-            low, high = part.column(2).to_numpy(), part.column(3).to_numpy()
-            spans = [code[words.first[i] + a:min(words.first[i] + b, words.first[i + 1])].tobytes()
-                     for i, (a, b) in enumerate(zip(low.tolist(), high.tolist()))]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), pa.array(spans, pa.binary())],
-                                             ["source_id", "low", "high", "words"])
+            spans = part.column(2)
+            text = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy(zero_copy_only=False))
+            low, high = spans.flatten().flatten()
+            for at in range(0, len(text), 10_000):
+                i, a, b = (np.asarray(v[at:at + 10_000]) for v in (text, low, high))
+                first, last = words.first[i] + a, np.minimum(words.first[i] + b, words.first[i + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(i)), pa.array(a), pa.array(b),
+                     pa.array([code[x:y].tobytes() for x, y in zip(first.tolist(), last.tolist())], pa.binary())],
+                    ["source_id", "low", "high", "words"])
 
 
 def _ahead(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
@@ -323,6 +328,17 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names)
 
 
+def _told_apart(docs: DataFrame, doc_id: str) -> bool:
+    """Whether every row has an id of its own."""
+    return docs.groupBy(doc_id).agg(F.count("*").alias("n")).where(F.col(doc_id).isNull() | (F.col("n") > 1)).isEmpty()
+
+
+def _numbered(docs: DataFrame, doc_id: str, number: str) -> DataFrame:
+    """Rows numbered in the order of their ids, those without one last."""
+    # Stored, as the numbers would change if the rows were read in another order.
+    return stored(docs.orderBy(F.col(doc_id).asc_nulls_last()).withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each passage of a document that an earlier document has.
 
@@ -330,6 +346,19 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``source_start:source_end`` those in the source.  Ids are whole numbers.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    if _told_apart(texts, "doc_id"):
+        return _passages(texts)
+    rows = _numbered(texts, "doc_id", "row")
+    found = _passages(rows.select(F.col("row").alias("doc_id"), "text"))
+    for column in ("doc_id", "source_id"):
+        ids = rows.select(F.col("row").alias(column), F.col("doc_id").alias("id"))
+        found = found.join(ids, column).drop(column).withColumnRenamed("id", column)
+    return found.where(~F.coalesce(F.col("doc_id") == F.col("source_id"), F.lit(False))).select(
+        "doc_id", "start", "end", "source_id", "source_start", "source_end", "n_equal")
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    """The passages of ``texts``, whose ids tell all rows apart."""
     found = texts.mapInArrow(_seed_rows, "code long, doc_id long, at int")
     repeated = stored(found.groupBy("code").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                       .where("low < high").select("code"), "repeated-seeds")
@@ -342,8 +371,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     chains = stored(matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
         _chains, "doc_id long, source_id long, low long, high long, segments array<long>"), "chains")
 
-    spans = chains.select("source_id", "low", "high").distinct()
-    sources = (texts.join(spans, texts["doc_id"] == spans["source_id"]).select("doc_id", "text", "low", "high")
+    # A source is scanned once for all of its spans, of which its length allows only so many.
+    spans = chains.groupBy("source_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    sources = (texts.join(spans, texts["doc_id"] == spans["source_id"]).select("doc_id", "text", "spans")
                .mapInArrow(_source_words, "source_id long, low long, high long, words binary"))
     of_doc = chains.join(sources, ["source_id", "low", "high"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("source_id", "low", "segments", "words")).alias("chains"))
@@ -368,12 +398,17 @@ def cut_words(texts: Column, spans: Column) -> Column:
 
 
 def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without passages that an earlier document has; what is left empty by that goes."""
-    spans, key = "spans", "spans_of"
-    while {spans, key} & set(docs.columns):
-        spans, key = spans + "_", key + "_"
-    found = repeated_passages(docs, doc_id, text).groupBy(F.col("doc_id").alias(key)).agg(
+    """The documents without passages that an earlier document has; what is left empty by that goes.
+
+    Each row is cut by itself, also where ids are missing or shared.
+    """
+    spans, key, row, columns = "spans", "spans_of", "row", docs.columns
+    while {spans, key, row} & set(columns):
+        spans, key, row = spans + "_", key + "_", row + "_"
+    if not _told_apart(docs, doc_id):
+        docs, doc_id = _numbered(docs, doc_id, row), row
+    found = _passages(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))).groupBy(F.col("doc_id").alias(key)).agg(
         F.collect_list(F.struct("start", "end")).alias(spans))
     cut = docs.join(found, F.col(doc_id) == F.col(key), "left").withColumn(
         text, F.when(F.col(spans).isNull(), F.col(text)).otherwise(cut_words(F.col(text), F.col(spans))))
-    return cut.where(F.col(spans).isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    return cut.where(F.col(spans).isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(*columns)

@@ -7,11 +7,20 @@ from the texts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.session import join_path, store_root, unique_suffix
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Where the session has Spark's own limit, texts go to Python in batches of this many bytes.
+TEXT_BATCH = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that batches of texts take in executors; a limit that the user has set stays."""
+    if spark.conf.get(_BATCH_BYTES) in (str(64 << 20), f"{64 << 20}b", "64MB", "64m"):
+        spark.conf.set(_BATCH_BYTES, TEXT_BATCH)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -84,15 +84,6 @@ def _last_stops(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_STOPS[data[1:-1]] & _PLAIN[data[:-2]] & ~W.SPACED[data[2:]]) + 1
 
 
-def word_tokenizer(content: str, _kept: dict = {}) -> WordTokenizer:
-    """The process's tokenizer for a tokenizer file, so that later tasks know earlier words."""
-    key = hash(content)
-    if key not in _kept:
-        _kept.clear()
-        _kept[key] = WordTokenizer(content)
-    return _kept[key]
-
-
 def text_ids(tokenizer: WordTokenizer, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of some texts with ``end`` after each, the texts' bounds, and the ends of sentences."""
     words = W.scan(texts, W.SPACED, lower=False, split=_last_stops)

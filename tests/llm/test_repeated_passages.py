@@ -98,3 +98,28 @@ def test_best_chain_equals_a_search_over_all_pairs():
         worth = sum(size[i] for i in own[0]) - R.GAP_COST * sum(
             x0[b] - x1[a] + y0[b] - y1[a] for a, b in zip(own[0], own[0][1:]))
         assert np.isclose(worth, max(best)) and sorted(i for c in own for i in c) == list(range(n))
+
+
+def test_missing_and_shared_ids(spark):
+    rng = random.Random(12)
+    passage, other = " ".join(made_up(rng, 80)), " ".join(made_up(rng, 90))
+    own = [" ".join(made_up(rng, 30)) for _ in range(4)]
+    rows = [(None, f"{own[0]} {passage}"), (3, f"{other} {own[1]}"), (3, f"{own[2]} {passage}"), (5, f"{passage} {own[3]} {other}"), (None, own[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["start"], r["end"], r["source_id"]) for r in R.repeated_passages(docs).collect()}
+    assert got == {(5, 0, 80, 3), (5, 110, 200, 3), (None, 30, 110, 3)}
+    cut = sorted((r["doc_id"] or 9, " ".join(r["text"].split())) for r in R.cut_repeated_passages(docs).collect())
+    assert cut == sorted([(9, own[0]), (3, rows[1][1]), (3, rows[2][1]), (5, own[3]), (9, own[3])])
+
+
+def test_one_long_source_is_scanned_once_for_all_its_passages():
+    import pyarrow as pa
+    words = [f"w{i}" for i in range(3000)]
+    spans = [{"low": low, "high": low + 128} for low in range(0, 3000, 64)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([7, 8]), pa.array([" ".join(words), "a b"]),
+         pa.array([spans, [{"low": 0, "high": 64}]], pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))], ["doc_id", "text", "spans"])
+    got = pa.Table.from_batches(list(R._source_words(iter([batch])))).to_pylist()
+    code = R.W.scan(pa.array([" ".join(words)])).code.astype(np.uint32)
+    assert [r["source_id"] for r in got] == [7] * len(spans) + [8] and len(got[-1]["words"]) == 8
+    assert all(r["words"] == code[r["low"]:r["high"]].tobytes() for r in got[:-1])
