@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import decontamination, near_duplicates, packing, quality_rules, repeated_passages
-from churnwise.llm.store import stored
+from churnwise.llm.store import stored, use_small_batches
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
+    use_small_batches(spark)  # for all stages, as this is the first
     return quality_rules.keep_good(docs)
 
 
