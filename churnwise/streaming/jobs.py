@@ -1,9 +1,8 @@
 """Streaming jobs: score scoring requests and ingest usage lines as they land.
 
-Both read their table folder as a file stream with a declared schema and
-append to Parquet sinks whose checkpoints give exactly-once output: a job
-stopped and started again resumes where it left off, neither losing nor
-repeating rows.  Tests drive them with ``availableNow`` triggers.
+Both read their table folder as a file stream with a declared schema and merge
+each batch into a stored table with one row for each key: a job stopped and
+started again resumes where it left off, neither losing nor repeating rows.  Tests drive them with ``availableNow`` triggers.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import models
 from churnwise.plans.scoring import parsed_requests, request_records, serving_model, with_defaults
 from churnwise.session import join_path, store_root
-from churnwise.sources.raw import keep_first_per_key, table_path
-from churnwise.sources.runs import path_exists
+from churnwise.sources.keyed import KeyedTable
+from churnwise.sources.raw import table_path
 from churnwise.sources.schemas import RAW_SCHEMAS
 
 
@@ -34,22 +33,31 @@ def _file_stream(spark: SparkSession, path: str, table: str, pattern: str | None
     return (reader.option("pathGlobFilter", pattern) if pattern else reader).parquet(path)
 
 
-def _run(query_writer, checkpoint: str, path: str):
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True) \
-        .start(path)
+def _run(query_writer):
+    q = query_writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q
 
 
+def _merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Merge what has arrived on a stream into a keyed table, batch by batch."""
+    def merge(batch: DataFrame, number: int) -> None:
+        # The checkpoint's own file names the stream; a new checkpoint counts its batches anew.
+        table.merge(batch, number, table.spark.read.text(join_path(checkpoint, "metadata")).first()[0])
+
+    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None = None,
                           source: str | None = None, pattern: str | None = None) -> DataFrame:
     """Score requests as they arrive; return everything scored so far.
 
-    The stream keeps no state: a request delivered again is scored again, with the
-    same result, and reading keeps one of its copies.  Malformed requests go to a rejects sink, and the serving model is loaded
-    once before the stream starts.  Late or out-of-order requests are scored
+    The stored table has one row for each record of a request.  A request that is
+    delivered again changes nothing, also if another model serves by then: its first
+    scores stay.  Malformed requests go to a rejects sink, and the serving model is
+    loaded once before the stream starts.  Late or out-of-order requests are scored
     like any other: no watermark discards them.
     """
     store = store or store_root(spark)
@@ -63,15 +71,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str, store: str | None
     records = request_records(parsed)
     scored = models.request_scores(
         models.probabilities(model, with_defaults(records, keep), keep), keep)
-    _run(scored.writeStream.format("parquet").outputMode("append"),
-         join_path(folder, "checkpoint_scores"), join_path(folder, "scores"))
+    table = KeyedTable(spark, join_path(folder, "scored"), scored.schema, ("request_id", "record_index"))
+    _merge_stream(scored, table, join_path(folder, "checkpoint_scored"))
     rejects = parsed.where(~F.col("accepted")).select("request_id", "received_at", "channel",
                                                       "payload")
-    _run(rejects.writeStream.format("parquet").outputMode("append"),
-         join_path(folder, "checkpoint_rejects"), join_path(folder, "rejects"))
-    return spark.read.parquet(join_path(folder, "scores")).select(
-        "request_id", "record_index", "received_at", "churn_probability", "churn_prediction",
-        "risk_level").distinct()
+    _run(rejects.writeStream.format("parquet").outputMode("append").option("path", join_path(folder, "rejects"))
+         .option("checkpointLocation", join_path(folder, "checkpoint_rejects")))
+    return table.read().select("request_id", "record_index", "received_at", "churn_probability", "churn_prediction",
+                               "risk_level")
 
 
 def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -79,21 +86,16 @@ def usage_stream_ingest(spark: SparkSession, data_dir: str, store: str | None =
     """Ingest usage lines as they land; the stored usage keeps the first line
     per usage_id in file order, however lines are split into arrivals.
 
-    The stream appends lines as they come and keeps no state; reading keeps the
-    first row per id.  A small stats table records, after each run, the lines
-    read so far, the rows that stay, and the repeats dropped between the two.
+    Each batch is merged into the buckets of its ids, so earlier lines are read only
+    where a new one may replace them.  A small stats table records, after each run, the
+    lines read so far, the rows that stay, and the repeats dropped between the two.
     """
     store = store or store_root(spark)
     source = source or table_path(data_dir, "feature_usage")
     folder = _stream_folder(store, "usage", f"{source}|{pattern}")
-    schema = RAW_SCHEMAS["feature_usage"]
-    data = join_path(folder, "lines")
-    _run(_file_stream(spark, source, "feature_usage", pattern).writeStream.format("parquet").outputMode("append"),
-         join_path(folder, "checkpoint_lines"), data)
-    lines = spark.read.schema(schema).parquet(data) if path_exists(spark, data) \
-        else spark.createDataFrame([], schema)
-    first = keep_first_per_key(lines, "usage_id", ["source_file", "source_line"])
-    read, kept = lines.count(), lines.select("usage_id").distinct().count()
+    table = KeyedTable(spark, join_path(folder, "rows"), RAW_SCHEMAS["feature_usage"], ("usage_id",), ("source_file", "source_line"))
+    _merge_stream(_file_stream(spark, source, "feature_usage", pattern), table, join_path(folder, "checkpoint_rows"))
+    read, kept = table.counts()
     spark.createDataFrame([(read, kept, read - kept)], "rows_read long, rows_stored long, rows_dropped long").select(
         F.current_timestamp().alias("run_at"), "*").write.mode("append").parquet(join_path(folder, "stats"))
-    return first
+    return table.read()
