@@ -130,3 +130,15 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
             "null_count", "distinct_count")
 
     return reduce(DataFrame.unionByName, [profile(c) for c in table.columns])
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: rows before and after, and keys that were added, removed or have other values now."""
+    def whole(table: DataFrame, name: str) -> DataFrame:
+        return table.select(key, F.struct(*[c for c in after.columns if c != key]).alias(name))
+
+    both = whole(before, "old").join(whole(after, "new"), key, "full")
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(
+        F.count_if(old).alias("rows_before"), F.count_if(new).alias("rows_after"), F.count_if(~old).alias("added"),
+        F.count_if(~new).alias("removed"), F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))

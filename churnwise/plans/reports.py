@@ -18,7 +18,9 @@ from churnwise.operators.running import running_totals
 from churnwise.plans.features import feature_table
 from churnwise.plans.scoring import serving_model
 from churnwise.session import join_path, store_root, unique_suffix
+from churnwise.sources import publish
 from churnwise.sources.raw import ChurnTables
+from churnwise.sources.store import remove_own_folder
 
 BANDS = [("low", 1), ("medium", 2), ("high", 3)]
 KEY_FEATURES = ["tenure_days", "avg_mrr", "ticket_count", "total_usage_minutes"]
@@ -138,13 +140,16 @@ def risk_list_export(spark: SparkSession, data_dir: str, risk_levels=None, indus
     listed = risk_explorer(spark, data_dir, risk_levels, industries, plan_tiers)
     rows = listed.select("position", *[F.col(src).alias(dst) for src, dst, _ in EXPORT_COLUMNS])
     path = join_path(store, "exports", f"risk_list_{unique_suffix()}")
-    display = rows.orderBy("position").select(
-        *[F.col(dst).alias(head) for _, dst, head in EXPORT_COLUMNS])
-    # one file in list order; padding kept and special characters quoted so
-    # every text reads back unchanged
-    (display.coalesce(1).write.option("header", True).option("quote", '"')
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).mode("error").csv(path))
+    # Range-sorted parts are joined in order, so no task sorts or holds the list.  Padding is
+    # kept and special characters are quoted, so that every text reads back unchanged.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    own = join_path(store, "exports", f"parts_{unique_suffix()}")
+    (rows.repartitionByRange(parts, "position").sortWithinPartitions("position").drop("position")
+     .write.option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(join_path(own, "rows")))
+    publish.join_files(spark, ",".join(head for *_, head in EXPORT_COLUMNS) + "\n", join_path(own, "rows"), join_path(own, "list", "risk_list.csv"))
+    publish.move_folder(spark, join_path(own, "list"), path)
+    remove_own_folder(spark, own)
     return rows.drop("position")
 
 

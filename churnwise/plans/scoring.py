@@ -63,7 +63,7 @@ def record_run(spark: SparkSession, data_dir: str, experiment: str = "churn_pred
     a registry name is given, and save the model with its path in the row."""
     store = store or store_root(spark)
     history = runs.run_history(spark, store, ChurnTables(spark, data_dir).model_runs)
-    version = runs.next_version(history, registry_name) if registry_name else None
+    version = runs.claim_version(spark, store, history, registry_name) if registry_name else None
     row = registry.run_row(experiment, run_name, metrics,
                            params if params is not None else
                            ({"verdict": "no_drift"} if run_name == "no_drift_skipped" else {}),

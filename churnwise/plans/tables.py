@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import quality
-from churnwise.session import join_path, store_root, unique_suffix
+from churnwise.session import join_path, store_root
+from churnwise.sources import releases
 from churnwise.sources.csv import read_clean_csv
 from churnwise.sources.raw import CLEANERS, ChurnTables, read_raw, table_path
 from churnwise.sources.runs import path_exists
 from churnwise.sources.schemas import LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS
-from churnwise.sources.store import remove_own_folder
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,38 +112,54 @@ def row_count_check(spark: SparkSession, data_dir: str,
 
 
 def stored_table_path(store: str, table: str) -> str:
-    return join_path(store, "tables", table)
+    """The folder that readers of a stored table get now."""
+    return releases.current_path(SparkSession.active(), store, table)
+
+
+def _loaded_counts(name: str, raw: DataFrame) -> tuple[int, int]:
+    """Rows of a raw table, and rows that its cleaner keeps."""
+    kept = F.count_distinct(PRIMARY_KEYS[name]) if name == "feature_usage" else F.count(F.lit(1))
+    return tuple(raw.agg(F.count(F.lit(1)), kept).first())
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Clean the five raw tables and replace the stored copies, parents first.
+    """Clean the five raw tables and replace the stored copies, all at once.
 
-    Each table is written with overwrite, so a rerun leaves identical tables.
-    The report counts rows read, rows loaded (rows read minus repeated usage
-    ids), and checks a fresh count of each stored table against the loaded
-    count.
+    Readers get the earlier tables until all five are written, parents first, and
+    hold the expected rows: the rows read, less repeated usage ids.  The report has
+    these counts for each table.
     """
     store = store or store_root(spark)
-    report = []
-    for order, name in enumerate(LOAD_ORDER, start=1):
-        raw = read_raw(spark, data_dir, name)
-        cleaned = CLEANERS[name](raw)
-        path = stored_table_path(store, name)
-        cleaned.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(cleaned.schema).parquet(path)
-        if name == "feature_usage":
-            read_counts = raw.agg(F.count(F.lit(1)).alias("rows_read"),
-                                  F.count_distinct(PRIMARY_KEYS[name]).alias("rows_loaded"))
-        else:
-            read_counts = raw.agg(F.count(F.lit(1)).alias("rows_read")) \
-                .withColumn("rows_loaded", F.col("rows_read"))
-        stored_count = stored.agg(F.count(F.lit(1)).alias("rows_stored"))
-        report.append(read_counts.crossJoin(stored_count).select(
-            F.lit(name).alias("table_name"), F.lit(order).alias("load_order"),
-            F.col("rows_read").cast("long"), F.col("rows_loaded").cast("long"),
-            (F.col("rows_read") - F.col("rows_loaded")).cast("long").alias("duplicates_removed"),
-            (F.col("rows_stored") == F.col("rows_loaded")).alias("count_ok")))
-    return reduce(DataFrame.unionByName, report)
+    raws = _raw_tables(spark, data_dir)
+    counts = {name: _loaded_counts(name, raw) for name, raw in raws.items()}
+    releases.replace_tables(spark, store, {name: CLEANERS[name](raw) for name, raw in raws.items()},
+                            {name: loaded for name, (_, loaded) in counts.items()})
+    return spark.createDataFrame(
+        [(name, order, read, loaded, read - loaded, True) for order, (name, (read, loaded)) in enumerate(counts.items(), start=1)],
+        "table_name string, load_order int, rows_read long, rows_loaded long, duplicates_removed long, count_ok boolean")
+
+
+def stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The stored tables as readers get them now; without rows where there are none."""
+    found = {}
+    for name in LOAD_ORDER:
+        schema = CLEANERS[name](spark.createDataFrame([], RAW_SCHEMAS[name])).schema
+        path = releases.current_path(spark, store, name)
+        found[name] = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return found
+
+
+def reload_tables(spark: SparkSession, newer: dict[str, DataFrame], store: str | None = None) -> DataFrame:
+    """Replace the stored tables by a newer delivery at once, and report what changed.
+
+    ``newer`` holds cleaned tables.  Rows are compared by primary key; a row is
+    changed when any other column differs, with nulls equal to each other.
+    """
+    store = store or store_root(spark)
+    before = stored_tables(spark, store)
+    after = releases.replace_tables(spark, store, {name: newer[name] for name in LOAD_ORDER if name in newer})
+    return reduce(DataFrame.unionByName, [quality.table_changes(before[name], table, PRIMARY_KEYS[name]).select(
+        F.lit(name).alias("table_name"), "*") for name, table in after.items()])
 
 
 def account_segment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,23 +178,10 @@ def ingest_csv_exports(spark: SparkSession, folder: str, store: str | None = Non
     """Load the five raw tables from headered CSV files in ``folder/<table>``, clean
     them, replace the stored tables, and report the contents of every stored column.
 
-    All headers are checked first, and all rows are parsed into a folder of this
-    load's own; only then are the stored tables replaced, parents first.  A faulty
-    export therefore leaves them as they were.
+    All headers are checked first, and the stored tables change together once all rows
+    are parsed and written.  A faulty export therefore leaves them as they were.
     """
     store = store or store_root(spark)
     exports = {name: read_clean_csv(spark, join_path(folder, name), name) for name in LOAD_ORDER}
-    incoming = join_path(store, "incoming", unique_suffix())
-    for name, table in exports.items():
-        table.write.parquet(join_path(incoming, name))
-    profiles = []
-    for name, table in exports.items():
-        parsed = spark.read.schema(table.schema).parquet(join_path(incoming, name))
-        path = stored_table_path(store, name)
-        parsed.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(table.schema).parquet(path)
-        if stored.count() != parsed.count():
-            raise RuntimeError(f"{path} does not hold all rows of the export")
-        profiles.append(quality.column_profile(stored, name))
-    remove_own_folder(spark, incoming)
-    return reduce(DataFrame.unionByName, profiles)
+    stored = releases.replace_tables(spark, store, exports)
+    return reduce(DataFrame.unionByName, [quality.column_profile(table, name) for name, table in stored.items()])
