@@ -119,3 +119,34 @@ def classification_metrics(scored: DataFrame, threshold: float = 0.5, score: str
         round_half_even(f1, 4).alias("f1"),
         round_half_even(ratio(tp + tn, tp + fp + fn + tn), 4).alias("accuracy"),
         round_half_even(F.coalesce(F.col("auc"), F.lit(0.0)), 4).alias("auc"))
+
+
+def _placed(scored: DataFrame, score: str, label: str, place: str) -> DataFrame:
+    """Add each row's place among the other class: the share that its score is on the right side of.
+
+    Ties count one half.  The mean place of either class is the AUC.
+    """
+    counts = score_counts(scored, score, label)
+    cum = running_totals(counts, [], ["threshold"], ["pos", "neg"], inclusive=False)
+    total = counts.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    places = cum.crossJoin(F.broadcast(total)).select(
+        F.col("threshold").alias("_at"),
+        F.try_divide(F.col("neg_cum") + F.col("neg") / 2, F.col("_n")).alias("_of_pos"),
+        F.try_divide(F.col("_p") - F.col("pos_cum") - F.col("pos") / 2, F.col("_p")).alias("_of_neg"))
+    return scored.join(places, F.col(score).cast("double") == F.col("_at"), "left").withColumn(
+        place, F.when(F.col(label) == 1, F.col("_of_pos")).otherwise(F.col("_of_neg"))).drop("_at", "_of_pos", "_of_neg")
+
+
+def paired_auc(scored: DataFrame, first: str, second: str, label: str = "label") -> DataFrame:
+    """AUCs of two scores of the same rows, and the standard error of their difference.
+
+    DeLong's estimate: the rows' places under both scores, and the variance of the
+    difference within each class.  It is null when a class has fewer than two rows or
+    a score is missing.
+    """
+    placed = _placed(_placed(scored, first, label, "_first"), second, label, "_second")
+    pos, change = F.col(label) == 1, F.col("_second") - F.col("_first")
+    parts = [F.try_divide(F.var_samp(F.when(own, change)), F.count(F.when(own, change))) for own in (pos, ~pos)]
+    enough = [F.count(F.when(own, change)) > 1 for own in (pos, ~pos)]
+    return placed.agg(F.avg(F.when(pos, F.col("_first"))).alias("first_auc"), F.avg(F.when(pos, F.col("_second"))).alias("second_auc"),
+                      F.when(enough[0] & enough[1], F.sqrt(parts[0] + parts[1])).alias("standard_error"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.operators import metrics
 
@@ -61,3 +63,21 @@ def test_auc_null_when_one_class(spark):
     df = scored(spark, [1, 1], [0.2, 0.3])
     row = metrics.roc_auc(df).first()
     assert row["auc"] is None and row["negatives"] == 0
+
+
+def test_paired_auc_equals_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(rng.random() < 0.3, rng.randrange(20) / 20, rng.randrange(50) / 50) for _ in range(300)]
+    df = spark.createDataFrame([(int(y), a, b) for y, a, b in rows], "label int, a double, b double")
+    got = metrics.paired_auc(df, "a", "b").first()
+    wins = lambda p, n: 1.0 if p > n else 0.5 if p == n else 0.0
+    pos, neg = [r for r in rows if r[0]], [r for r in rows if not r[0]]
+    of_pos = [[sum(wins(p[k], n[k]) for n in neg) / len(neg) for p in pos] for k in (1, 2)]
+    of_neg = [[sum(wins(p[k], n[k]) for p in pos) / len(pos) for n in neg] for k in (1, 2)]
+    spread = lambda places: statistics.variance(b - a for a, b in zip(*places)) / len(places[0])
+    assert got["first_auc"] == pytest.approx(sum(of_pos[0]) / len(pos)) and got["second_auc"] == pytest.approx(sum(of_pos[1]) / len(pos))
+    assert got["standard_error"] == pytest.approx((spread(of_pos) + spread(of_neg)) ** 0.5)
+    few = df.where("label = 0").union(df.where("label = 1").limit(1))
+    assert metrics.paired_auc(few, "a", "b").first()["standard_error"] is None
+    missing = metrics.paired_auc(df.withColumn("a", F.lit(None).cast("double")), "a", "b").first()
+    assert missing["first_auc"] is None and missing["standard_error"] is None and missing["second_auc"] is not None
