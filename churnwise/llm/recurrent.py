@@ -113,14 +113,27 @@ class Network:
             flow = flow * keep + d_past @ w["recurrent"].T + backs[t]
         return gradient, loss, state
 
-    def fit(self, texts: list[np.ndarray], epochs: int = 6, rows: int = 64, window: int = 24, rate: float = 0.01, seed: int = 7) -> None:
-        """Train with Adam by truncated backpropagation; states go on from window to window."""
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        """Take all weights from one row."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, old), part in zip(self.weights.items(), np.split(values.astype(np.float32), ends[:-1])):
+            self.weights[name] = part.reshape(old.shape).copy()
+
+    def start_from(self, texts: list[np.ndarray]) -> None:
+        """Begin with the chances that symbols have on their own."""
         counts = np.bincount(np.concatenate(texts), minlength=self.n_words + self.n_open) + 0.5
         classes = np.bincount(self.class_of(np.arange(len(counts))), counts)
         self.weights["class_bias"][:] = np.log(classes / classes.sum())
         words = np.full(self.n_groups * GROUP, np.exp(-30))
         words[:self.n_words] = counts[:self.n_words]
         self.weights["word_bias"][:] = np.log(words.reshape(-1, GROUP) / words.reshape(-1, GROUP).sum(axis=1, keepdims=True))
+
+    def fit(self, texts: list[np.ndarray], epochs: int = 6, rows: int = 64, window: int = 24, rate: float = 0.01, seed: int = 7) -> None:
+        """Train with Adam by truncated backpropagation; states go on from window to window."""
         rng = np.random.default_rng(seed)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnwise.llm import language_model
@@ -70,3 +71,42 @@ def test_gradients_equal_small_differences():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(docs, F.lit(False)).count() == 0
+
+
+def test_score_equals_a_plain_version(spark, monkeypatch):
+    # Texts made up for the test; eight words are frequent, the others stand in classes by ending.
+    monkeypatch.setattr(language_model, "FREQUENT", 8)
+    network = Network(8, language_model.ENDINGS, hidden=5)
+    monkeypatch.setattr(language_model, "_learn_everywhere", lambda *_: network)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{min(int(x), 60)}" for x in rng.geometric(0.08, 40)) for _ in range(30)] + ["never seen", "", None]
+    docs = spark.createDataFrame([(i, t, i % 5 == 2) for i, t in enumerate(texts)], "doc_id long, text string, new boolean")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("new")).collect()}
+    scan = lambda w: language_model.W.scan(pa.array([w]))
+    code = lambda w: int((scan(w).code if w else np.array([language_model.END])).view(np.int64)[0])
+    ending = lambda w: int(language_model.ending_class(scan(w))[0])
+    tokens = [[*(t or "").split(), None] for t in texts]
+    counts = Counter(w for i, own in enumerate(tokens) if i % 5 != 2 for w in own)
+    tops = sorted(counts, key=lambda w: (-counts[w], code(w)))[:8]
+    shared = lambda k: sum(n + 1 for w, n in counts.items() if w not in tops and ending(w) == k) + 1
+    for i, own in enumerate(tokens):
+        state, plain = np.zeros((1, 5), np.float32), 0.0
+        for w in own:
+            symbol = np.array([tops.index(w) if w in tops else 8 + ending(w)])
+            plain += network.log_chance(state, symbol)[0][0] / math.log(10)
+            if w not in tops:
+                plain += math.log10((counts[w] + 1) / shared(ending(w)))
+            state, _ = network.step(state, symbol)
+        assert math.isclose(got[i], plain, abs_tol=1e-3), i
+
+
+def test_weights_are_averaged_by_tokens():
+    network = Network(70, 3, hidden=4)
+    flat = network.flat()
+    rows = [(0, 10, flat), (0, 30, flat + 4)]
+    batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows]),
+                                        pa.array([r[2].astype(np.float32).tobytes() for r in rows])], ["piece", "n", "weights"])
+    mean = np.frombuffer(next(language_model._averaged(iter([batch]))).column(1)[0].as_py(), np.float32)
+    assert np.allclose(mean, flat + 3, atol=1e-5)
+    network.set_flat(mean)
+    assert np.array_equal(network.flat(), mean) and network.weights["words"].shape == (2, 4, 64)
