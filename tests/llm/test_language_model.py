@@ -74,12 +74,12 @@ def test_empty_table(spark):
 
 
 def test_score_equals_a_plain_version(spark, monkeypatch):
-    # Texts made up for the test; eight words are frequent, the others stand in classes by ending.
-    monkeypatch.setattr(language_model, "FREQUENT", 8)
-    network = Network(8, language_model.ENDINGS, hidden=5)
+    # Texts made up for the test, with more words than the network has.
+    frequent = language_model.FREQUENT
+    network = Network(frequent, language_model.ENDINGS, hidden=5)
     monkeypatch.setattr(language_model, "_learn_everywhere", lambda *_: network)
     rng = np.random.default_rng(3)
-    texts = [" ".join(f"w{min(int(x), 60)}" for x in rng.geometric(0.08, 40)) for _ in range(30)] + ["never seen", "", None]
+    texts = [" ".join(f"w{x}" for x in rng.geometric(0.001, 60)) for _ in range(60)] + ["never seen", "", None]
     docs = spark.createDataFrame([(i, t, i % 5 == 2) for i, t in enumerate(texts)], "doc_id long, text string, new boolean")
     got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("new")).collect()}
     scan = lambda w: language_model.W.scan(pa.array([w]))
@@ -87,15 +87,18 @@ def test_score_equals_a_plain_version(spark, monkeypatch):
     ending = lambda w: int(language_model.ending_class(scan(w))[0])
     tokens = [[*(t or "").split(), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if i % 5 != 2 for w in own)
-    tops = sorted(counts, key=lambda w: (-counts[w], code(w)))[:8]
-    shared = lambda k: sum(n + 1 for w, n in counts.items() if w not in tops and ending(w) == k) + 1
+    tops = sorted(counts, key=lambda w: (-counts[w], code(w)))[:frequent]
+    assert len(counts) > frequent
+    shared = Counter({k: 1 for k in range(language_model.ENDINGS)})
+    for w in counts.keys() - set(tops):
+        shared[ending(w)] += counts[w] + 1
     for i, own in enumerate(tokens):
         state, plain = np.zeros((1, 5), np.float32), 0.0
         for w in own:
-            symbol = np.array([tops.index(w) if w in tops else 8 + ending(w)])
+            symbol = np.array([tops.index(w) if w in tops else frequent + ending(w)])
             plain += network.log_chance(state, symbol)[0][0] / math.log(10)
             if w not in tops:
-                plain += math.log10((counts[w] + 1) / shared(ending(w)))
+                plain += math.log10((counts[w] + 1) / shared[ending(w)])
             state, _ = network.step(state, symbol)
         assert math.isclose(got[i], plain, abs_tol=1e-3), i
 
