@@ -89,16 +89,14 @@ class Network:
         """Gradient and summed loss of a window (rows: texts, columns: steps), and the states after it."""
         gradient = {k: np.zeros_like(v) for k, v in self.weights.items()}
         w, n = self.weights, self.hidden
-        kept, backs, loss = [], [], 0.0
+        kept = []
         for t in range(symbols.shape[1]):
-            live = np.flatnonzero(mask[:, t])
-            back = np.zeros_like(state)
-            chance, own = self.log_chance(state[live], symbols[live, t], gradient)
-            back[live] = own
-            loss -= float(chance.sum())
-            backs.append(back)
             state, cache = self.step(state, symbols[:, t])
             kept.append(cache)
+        states = np.stack([cache[0] for cache in kept], axis=1)
+        backs = np.zeros_like(states)
+        chance, backs[mask] = self.log_chance(states[mask], symbols[mask], gradient)
+        loss = -float(chance.sum())
         # The state that predicts step t comes from step t - 1; earlier windows get nothing.
         flow = np.zeros_like(state)
         for t in range(symbols.shape[1] - 1, -1, -1):
@@ -110,7 +108,7 @@ class Network:
             np.add.at(gradient["inputs"], given, np.concatenate([d_keep, d_reset, d_new], axis=1))
             gradient["recurrent"] += before.T @ d_past
             gradient["bias"] += d_past.sum(axis=0)
-            flow = flow * keep + d_past @ w["recurrent"].T + backs[t]
+            flow = flow * keep + d_past @ w["recurrent"].T + backs[:, t]
         return gradient, loss, state
 
     def flat(self) -> np.ndarray:
