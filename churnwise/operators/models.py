@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +139,16 @@ def probabilities(model: PipelineModel, table: DataFrame, keep: list[str]) -> Da
     return scored.select(*keep, vector_to_array("probability")[1].alias("p"))
 
 
+def calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising function of a classifier's churn probability that is closest to the labels.
+
+    Fit it on rows that the classifier has not learned from.  It is learned in all
+    partitions; only the steps that these find are joined on the driver.
+    """
+    return IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol=LABEL,
+                              predictionCol="calibrated_probability").fit(scored)
+
+
 def table_scores(probs: DataFrame, keep: list[str]) -> DataFrame:
     """Rounded probability, prediction at 0.5 and the table risk band."""
     return probs.select(*keep, round_half_even(F.col("p"), 4).alias("churn_probability"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnwise.plans import features, modeling, movement, reports, scoring, tables
+from churnwise.plans import features, lifetimes, modeling, movement, reports, scoring, tables
 from churnwise.plans import sql as oracle
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -35,6 +35,8 @@ TABLE_JOBS = {
     "churn_event_reasons": movement.churn_event_reasons,
     "monthly_revenue_movement": movement.monthly_revenue_movement,
     "signup_cohort_retention": movement.signup_cohort_retention,
+    "subscription_survival": lifetimes.subscription_survival,
+    "feature_adoption_churn": lifetimes.feature_adoption_churn,
 }
 OTHER_JOBS = {
     "champion_lookup": scoring.champion_lookup,
