@@ -1,9 +1,10 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text's pre-tokens are counted in leaves of 64; above them a segment tree holds
-the characters and tokens of each subtree.  An edit looks up its leaves by
-position, splits the text again from just before the change to the first old leaf
-border that the new split meets, encodes only that, and updates the sums above.
+A text's pre-tokens lie in leaves of 64; above them a segment tree holds the
+characters and tokens of each subtree.  An edit looks up its leaves by position,
+splits their text again from just before the change to the first old leaf border
+that the new split meets, encodes only that, and updates the sums above.  The text
+itself is joined once, after all edits.
 
 Null texts count as empty.  Edits are ``(start, end, new)`` by characters of the
 text as it came, in order and apart; others, and null ones, are an error of the
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import regex
@@ -66,14 +68,16 @@ class PieceCounter:
 
 
 class TokenTree:
-    """A text's characters and tokens by leaves, with sums over subtrees."""
+    """A text in leaves, with sums of characters and tokens over subtrees."""
 
     def __init__(self, text: str, counter: PieceCounter):
-        self.text, self.counter, self.encoded = text, counter, 0
+        self.counter, self.encoded = counter, 0
         plain = not _UNLIKE.search(text)
         leaves = counter.sums((_PLAIN_SPLIT if plain else _SPLIT).findall(text), LEAF)
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
         level = leaves + [0] * (self.width - len(leaves))
+        ends = [0, *accumulate(x >> 32 for x in level)]
+        self.parts = [text[a:b] for a, b in pairwise(ends)]
         levels = [level]
         while len(level) > 1:
             level = list(map(int.__add__, level[::2], level[1::2]))
@@ -81,6 +85,11 @@ class TokenTree:
         sums = [0, *(x for level in reversed(levels) for x in level)]
         self.chars, self.tokens = [x >> 32 for x in sums], [x & 0xFFFFFFFF for x in sums]
 
+    @property
+    def text(self) -> str:
+        """The whole text as it is now."""
+        return "".join(self.parts)
+
     @property
     def total(self) -> int:
         """Tokens of the whole text."""
@@ -103,35 +112,50 @@ class TokenTree:
             self.tokens[node] += tokens
             node //= 2
 
+    def _after(self, place: int) -> str:
+        """The two characters from ``place`` on, which decide where a pre-token before them ends."""
+        seen = ""
+        while len(seen) < 2 and place + len(seen) < self.chars[1]:
+            leaf, begin = self._leaf_at(place + len(seen))
+            at = place + len(seen) - begin
+            seen += self.parts[leaf - self.width][at:at + 2 - len(seen)]
+        return seen
+
     def edit(self, start: int, end: int, new: str) -> None:
         """Replace characters ``start:end`` and count anew around them."""
-        if not 0 <= start <= end <= len(self.text):
-            raise ValueError(f"edit {start}:{end} is outside a text of {len(self.text)} characters")
+        if not 0 <= start <= end <= self.chars[1]:
+            raise ValueError(f"edit {start}:{end} is outside a text of {self.chars[1]} characters")
         # A pre-token reaches at most one character beyond itself to decide its end.
-        leaf, begin = self._leaf_at(max(0, start - 2))
-        text = self.text[:start] + new + self.text[end:]
-        shift = len(new) - (end - start)
-        last, border = leaf, begin + self.chars[leaf]  # old border, from which the old split may hold again
-        while border < end and last + 1 < 2 * self.width:
-            last += 1
+        first, begin = self._leaf_at(max(0, start - 2))
+        last, border, old = first, begin + self.chars[first], [self.parts[first - self.width]]
+        while border < end:
+            last, border = self._leaf_at(border)
+            old.append(self.parts[last - self.width])
             border += self.chars[last]
-        pieces, at = [], begin
-        for match in _SPLIT.finditer(text, begin):
-            pieces.append(match.group())
-            at = match.end()
-            while at > border + shift and last + 1 < 2 * self.width:
-                last += 1
-                border += self.chars[last]
-            if at == border + shift:
+        text = "".join(old)
+        text = text[:start - begin] + new + text[end - begin:]
+        pieces: list[str] = []
+        while True:
+            at = 0
+            for match in _SPLIT.finditer(text + self._after(border)):
+                if match.end() > len(text):
+                    break
+                pieces.append(match.group())
+                at = match.end()
+            if at == len(text):  # from this old border on, the old split holds
                 break
-        else:
-            last = 2 * self.width - 1
-        self.encoded += at - begin
-        for other in range(leaf + 1, last + 1):
-            if self.chars[other]:
-                self._set(other, 0, 0)
-        self._set(leaf, at - begin, sum(self.counter.sums(pieces, LEAF)) & 0xFFFFFFFF)
-        self.text = text
+            last, border = self._leaf_at(border)
+            text = text[at:] + self.parts[last - self.width]
+            border += self.chars[last]
+        # What the leaves held is dealt out among them again, so that none grows with each edit.
+        size = max(LEAF, -(-len(pieces) // (last - first + 1)))
+        sums = self.counter.sums(pieces, size)
+        for i, leaf in enumerate(range(first, last + 1)):
+            both = sums[i] if i < len(sums) else 0
+            if both or self.chars[leaf]:
+                self.parts[leaf - self.width] = "".join(pieces[i * size:(i + 1) * size])
+                self._set(leaf, both >> 32, both & 0xFFFFFFFF)
+                self.encoded += both >> 32
 
 
 def count_edited(text: str | None, edits: Iterable[tuple[int, int, str]], counter: PieceCounter) -> tuple[int, int, int, str]:

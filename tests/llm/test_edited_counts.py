@@ -32,6 +32,20 @@ def test_any_edits_give_the_count_of_the_whole_text():
     assert count_edited(text, [(50_000, 50_001, "y")], counter)[2] < 2000
 
 
+def test_many_edits_of_a_long_text_take_time_in_proportion():
+    counter = PieceCounter(tokenizer_json(None, "byte_bpe_50k.json"))
+    line = "some words of a long text, and a number 12345 that goes. "
+
+    def encoded(n):
+        edits = [(i * len(line) + line.index("1"), i * len(line) + line.index("1") + 5, "[NUMBER]") for i in range(n)]
+        before, after, chars, text = count_edited(line * n, edits, counter)
+        fresh = TokenTree(text, counter)
+        assert text == line.replace("12345", "[NUMBER]") * n and after == fresh.total
+        return chars / n
+
+    assert encoded(16_000) < 1.1 * encoded(1_000)
+
+
 def test_masked_counts_of_odd_documents(spark, data_root):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     whole.encode_special_tokens = True
@@ -40,7 +54,11 @@ def test_masked_counts_of_odd_documents(spark, data_root):
     assert len(rows) == len(texts) and any(r["n_edits"] for r in rows)
     for r in rows:
         assert r["n_tokens"] == len(whole.encode(texts[r["doc_id"]], add_special_tokens=False).ids)
-        assert r["n_edits"] or r["n_tokens"] == r["n_tokens_edited"]
+        edited, shift = texts[r["doc_id"]], 0
+        for start, end, new in personal_data(edited):
+            edited = edited[:start + shift] + new + edited[end + shift:]
+            shift += len(new) - (end - start)
+        assert r["n_tokens_edited"] == len(whole.encode(edited, add_special_tokens=False).ids)
 
 
 def test_personal_data_is_found_in_order():
