@@ -201,7 +201,13 @@ def drift_by_group(baseline: DataFrame, values: DataFrame, group: str, features:
              .groupBy(group, "feature", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
     tests = ks.unionByName(chi2_tests(cells, [group, "feature"]))
     counted = new.groupBy(group, "feature").agg(F.sum("b").alias("value_count"))
-    return (groups.crossJoin(F.broadcast(_feature_list(spark, features)))
+    return _test_of_each(groups, group, features, tests, counted, chosen, significance)
+
+
+def _test_of_each(groups: DataFrame, group: str, features: list[str], tests: DataFrame, counted: DataFrame,
+                  chosen, significance: float) -> DataFrame:
+    """A row for each group and feature; no drift where there is no test."""
+    return (groups.crossJoin(F.broadcast(_feature_list(groups.sparkSession, features)))
             .join(tests, [group, "feature"], "left").join(counted, [group, "feature"], "left")
             .select(group, "feature", "ordinal", F.coalesce("value_count", F.lit(0)).alias("value_count"),
                     F.when(chosen, CHI2_TEST).otherwise(KS_TEST).alias("test"), *_test_columns(
@@ -265,17 +271,30 @@ def drift_ranking(details: DataFrame) -> DataFrame:
                          "drift_detected")
 
 
+def _sketch_gaps(sides: DataFrame, keys: list[str], points: int = 1000) -> DataFrame:
+    """The greatest gap ``d`` between the distributions of sides 0 and 1, from a ``sketch`` of each, per ``keys``.
+
+    Each side is stood for by ``points`` evenly ranked values, which places a rank within 1/points.
+    """
+    from pyspark.sql import Window
+
+    ranks = F.array(*[F.lit(i / points) for i in range(1, points + 1)])
+    values = sides.select(*keys, "side", F.explode(
+        F.kll_sketch_get_quantile_double("sketch", ranks)).alias("value"))
+    # at most 2 * points rows of each key
+    so_far = Window.partitionBy(*keys).orderBy("value")
+    gap = F.abs(F.sum(F.when(F.col("side") == 0, 1).otherwise(-1)).over(so_far)) / points
+    return values.select(*keys, gap.alias("gap")).groupBy(*keys).agg(F.max("gap").alias("d"))
+
+
 def approx_ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
                     points: int = 1000, k: int = 4000, significance: float = 0.05) -> DataFrame:
     """KS statistics from one quantile sketch per feature and side.
 
     The sketches (KLL, built in) merge on every task, so nothing is ranked and no
-    value is shuffled.  Each side is then stood for by ``points`` evenly ranked
-    values, which places a rank within 1/points; a sketch of ``k`` = 4000 is off by
-    about another 0.001.  P-values use the asymptotic Kolmogorov distribution.
+    value is shuffled.  A sketch of ``k`` = 4000 is off by about 0.001, and ``points``
+    add another 1/points.  P-values use the asymptotic Kolmogorov distribution.
     """
-    from pyspark.sql import Window
-
     spark = baseline.sparkSession
     both = _long(baseline, features, 0).unionByName(_long(new, features, 1))
     sides = materialize(both.groupBy("feature", "side").agg(
@@ -283,21 +302,67 @@ def approx_ks_drift(baseline: DataFrame, new: DataFrame, features: list[str],
     first = F.col("side") == 0
     sizes = sides.groupBy("feature").agg(F.sum(F.when(first, F.col("rows"))).alias("m"),
                                          F.sum(F.when(~first, F.col("rows"))).alias("n"))
-    ranks = F.array(*[F.lit(i / points) for i in range(1, points + 1)])
-    values = sides.select("feature", "side", F.explode(
-        F.kll_sketch_get_quantile_double("sketch", ranks)).alias("value"))
-    # at most 2 * points rows of a feature
-    so_far = Window.partitionBy("feature").orderBy("value")
-    gap = F.abs(F.sum(F.when(first, 1).otherwise(-1)).over(so_far)) / points
-    d = (values.select("feature", gap.alias("gap")).groupBy("feature").agg(F.max("gap").alias("gap"))
-         .join(sizes, "feature").where(F.col("m").isNotNull() & F.col("n").isNotNull())
-         .select("feature", "m", "n", F.col("gap").alias("d")))
+    d = _sketch_gaps(sides, ["feature"], points).join(sizes.where("m IS NOT NULL AND n IS NOT NULL"), "feature")
     # a feature without values on one side shows no drift
     return _feature_list(spark, features).join(d, "feature", "left").withColumn(
-        "p", F.when(F.col("d").isNull(), 1.0).otherwise(_ks_asymptotic("d", "m", "n"))).select(
+        "p", F.when(F.col("m").isNull(), 1.0).otherwise(_ks_asymptotic("d", "m", "n"))).select(
         "feature", "ordinal", *_test_columns(F.coalesce("d", F.lit(0.0)), F.col("p"), significance))
 
 
+def summarize_values(values: DataFrame, keys: list[str], categorical=CATEGORICAL_FEATURES, k: int = 2000) -> DataFrame:
+    """What drift tests need of (``keys``, feature, value) rows, in a form that can be added up.
+
+    A numeric feature gives one row with a quantile ``sketch``, a categorical one a row
+    with the count of each ``category``.  ``rows`` counts values; null and NaN are none.
+    """
+    chosen = F.col("feature").isin(*categorical)
+    known = F.when(~F.isnan("value"), F.col("value"))
+    counted = values.select(*keys, "feature", known.alias("value"), F.when(chosen, known).alias("category"))
+    numeric = F.when(~chosen, F.col("value"))
+    return counted.groupBy(*keys, "feature", "category").agg(
+        F.count("value").alias("rows"), F.kll_sketch_agg_double(numeric, k).alias("sketch"), F.count(numeric).alias("_n")
+    ).withColumn("sketch", F.when(F.col("_n") > 0, F.col("sketch"))).drop("_n")
+
+
+def merge_summaries(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Summaries of values with the same ``keys`` as one; the values themselves aren't needed."""
+    return parts.groupBy(*keys, "feature", "category").agg(
+        F.sum("rows").alias("rows"), F.kll_merge_agg_double("sketch").alias("sketch"), F.count("sketch").alias("_n")
+    ).withColumn("sketch", F.when(F.col("_n") > 0, F.col("sketch"))).drop("_n")
+
+
+def drift_of_summaries(baseline: DataFrame, parts: DataFrame, group: str, features: list[str],
+                       categorical=CATEGORICAL_FEATURES, significance: float = 0.05) -> DataFrame:
+    """As ``drift_by_group``, from one merged summary for each ``group``, feature and category.
+
+    Chi-squared tests are exact.  KS statistics are within 0.01 of the exact ones, and
+    their p-values use the asymptotic Kolmogorov distribution.
+    """
+    chosen = F.col("feature").isin(*categorical)
+    stack = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
+    base = materialize(summarize_values(
+        baseline.selectExpr(f"stack({len(features)}, {stack}) AS (feature, value)"), [], categorical))
+    groups = parts.select(group).distinct()
+
+    new = parts.where(F.col("sketch").isNotNull())
+    # one sketch for each numeric feature
+    old = base.where(F.col("sketch").isNotNull()).select("feature", F.col("rows").alias("m"), F.col("sketch").alias("old"))
+    pairs = new.withColumnRenamed("rows", "n").join(F.broadcast(old), "feature")
+    sides = pairs.select(group, "feature", F.posexplode(F.array("old", "sketch")).alias("side", "sketch"))
+    ks = (_sketch_gaps(sides, [group, "feature"]).join(pairs.select(group, "feature", "m", "n"), [group, "feature"])
+          .select(group, "feature", F.col("d").alias("stat"), _ks_asymptotic("d", "m", "n").alias("p")))
+
+    none = F.lit(0).cast("long")
+    cells = (base.where("category IS NOT NULL").crossJoin(F.broadcast(groups))
+             .select(group, "feature", "category", F.col("rows").alias("a"), none.alias("b"))
+             .unionByName(parts.where("category IS NOT NULL")
+                          .select(group, "feature", "category", none.alias("a"), F.col("rows").alias("b")))
+             .groupBy(group, "feature", "category").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    tests = ks.unionByName(chi2_tests(cells, [group, "feature"]))
+    counted = parts.groupBy(group, "feature").agg(F.sum("rows").alias("value_count"))
+    return _test_of_each(groups, group, features, tests, counted, chosen, significance)
+
+
 # Preset what-if shifts of the drift simulation: multiply, or add then cap at 1.
 PERTURB_SCALE = {
     "avg_mrr": 0.15, "max_mrr": 0.15,
