@@ -83,8 +83,21 @@ def with_as_of_dates(df: DataFrame, dates) -> DataFrame:
     The date list is a parameter of the job, so the fan-out is bounded by it.
     A date given twice counts once.
     """
-    distinct = dict.fromkeys(as_date(d) for d in dates)
-    return df.withColumn(AS_OF_COLUMN, F.explode(F.array(*[F.lit(d) for d in distinct])))
+    return df.withColumn(AS_OF_COLUMN, F.explode(F.array(*[F.lit(d) for d in _distinct_dates(dates)])))
+
+
+def _distinct_dates(dates) -> list[_dt.date]:
+    return list(dict.fromkeys(as_date(d) for d in dates))
+
+
+def _aggregate_at_dates(rows: DataFrame, static: list[Column], windows, dates, window: int) -> DataFrame:
+    """``static`` aggregates per account, with those that ``windows`` gives for each date; one row per account and date.
+
+    Rows aren't repeated for the dates: each date adds columns to the one aggregate,
+    and these become rows after it.
+    """
+    at = [F.struct(F.lit(d).alias(AS_OF_COLUMN), *windows(*_cutoffs(d, window)[1:])) for d in _distinct_dates(dates)]
+    return rows.groupBy("account_id").agg(*static, F.array(*at).alias("_at")).select("*", F.inline("_at")).drop("_at")
 
 
 def as_of_date(as_of) -> _dt.date:
@@ -145,15 +158,9 @@ def _latest_non_null(column: str) -> Column:
     return F.max_by(F.col(column), F.when(F.col(column).isNotNull(), _latest_key()))
 
 
-def subscription_aggregates(subscriptions: DataFrame, as_of=None,
-                            window: int = DEFAULT_WINDOW) -> DataFrame:
-    """All-time and recent billing features in one aggregate per account."""
-    t, recent_start, _ = _cutoffs(as_of, window)
-    subs = subscriptions.where(F.col("account_id").isNotNull())
-    start = F.col("start_date")
-    recent = start >= recent_start
-    earlier = start < recent_start
-    agg = subs.groupBy(*_keys(as_of), "account_id").agg(
+def _subscription_static(start: Column) -> list[Column]:
+    """Billing aggregates that do not depend on the as-of date."""
+    return [
         F.count(F.lit(1)).alias("total_subscriptions"),
         F.count_if(F.col("end_date").isNull()).alias("active_subscriptions"),
         F.avg("mrr_amount").alias("avg_mrr"),
@@ -164,15 +171,38 @@ def subscription_aggregates(subscriptions: DataFrame, as_of=None,
         F.max(flag(F.col("downgrade_flag"))).alias("has_downgrade"),
         F.avg(F.col("is_trial").cast("int")).alias("trial_ratio"),
         F.avg(F.col("auto_renew_flag").cast("int")).alias("auto_renew_ratio"),
+        F.max(start).alias("_last_start"),
+        _latest_non_null("plan_tier").alias("_latest_plan"),
+        _latest_non_null("billing_frequency").alias("_latest_billing")]
+
+
+def _subscription_windows(start: Column, recent_start: Column) -> list[Column]:
+    """Billing aggregates over the recent window of an as-of date and all history before it."""
+    recent = start >= recent_start
+    earlier = start < recent_start
+    return [
         F.max(flag(recent & F.col("upgrade_flag"))).alias("recent_has_upgrade"),
         F.max(flag(recent & F.col("downgrade_flag"))).alias("recent_has_downgrade"),
         F.avg(F.when(recent, F.col("mrr_amount"))).alias("_recent_mrr"),
         F.avg(F.when(earlier, F.col("mrr_amount"))).alias("_earlier_mrr"),
-        F.count_if(recent).alias("_recent_subs"),
-        F.max(start).alias("_last_start"),
-        _latest_non_null("plan_tier").alias("_latest_plan"),
-        _latest_non_null("billing_frequency").alias("_latest_billing"),
-    )
+        F.count_if(recent).alias("_recent_subs")]
+
+
+def subscription_aggregates(subscriptions: DataFrame, as_of=None,
+                            window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
+    """All-time and recent billing features in one aggregate per account.
+
+    With ``dates`` (and ``as_of="as_of_date"``) there is one row per account and date.
+    """
+    t, recent_start, _ = _cutoffs(as_of, window)
+    subs = subscriptions.where(F.col("account_id").isNotNull())
+    start = F.col("start_date")
+    if dates is None:
+        agg = subs.groupBy(*_keys(as_of), "account_id").agg(
+            *_subscription_static(start), *_subscription_windows(start, recent_start))
+    else:
+        agg = _aggregate_at_dates(subs, _subscription_static(start),
+                                  lambda recent, prior: _subscription_windows(start, recent), dates, window)
     out = agg.select(
         *_keys(as_of), "account_id", *SUBSCRIPTION_COLUMNS[:10],
         F.datediff(t, F.col("_last_start")).alias("days_since_last_sub"),
@@ -296,13 +326,49 @@ def _usage_windows(day: Column, recent_start: Column, prior_start: Column) -> li
         _distinct(F.when(prior, F.col("feature_name"))).alias("_prior_features")]
 
 
+def _usage_slices(rolled: DataFrame, dates, window: int) -> DataFrame:
+    """Usage of each account between neighbouring window starts of ``dates``; ``slice`` is the first day.
+
+    A window of any of the dates is made of whole slices, so at most two rows a date
+    stand for all the usage of an account.
+    """
+    day = F.col("usage_date")
+    starts = sorted({d - _dt.timedelta(days=n * window) for d in _distinct_dates(dates) for n in (1, 2)})
+    return (rolled.where(day >= F.lit(starts[0]))
+            .groupBy("account_id", F.greatest(*[F.when(day >= F.lit(s), F.lit(s)) for s in starts]).alias("slice")).agg(
+                F.sum("rows").alias("rows"), F.sum("secs").alias("secs"), F.sum("errors").alias("errors"),
+                _distinct(day).alias("days"), F.collect_set("feature_name").alias("features")))
+
+
+def _slice_windows(recent_start: Column, prior_start: Column) -> list[Column]:
+    """``_usage_windows`` from slices."""
+    recent = F.col("slice") >= recent_start
+    prior = (F.col("slice") >= prior_start) & (F.col("slice") < recent_start)
+
+    def total(column: str, within: Column) -> Column:
+        return F.sum(F.when(within, F.col(column)))
+
+    def features(within: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(F.when(within, F.col("features")))))).cast("long")
+
+    return [
+        total("rows", recent).alias("recent_usage_events"),
+        features(recent).alias("_recent_features"),
+        F.coalesce(total("secs", recent), F.lit(0)).alias("_recent_secs"),
+        F.coalesce(total("errors", recent), F.lit(0)).alias("_recent_errors"),
+        total("days", recent).alias("_recent_days"),
+        total("rows", prior).alias("_prior_rows"),
+        F.coalesce(total("secs", prior), F.lit(0)).alias("_prior_secs"),
+        features(prior).alias("_prior_features")]
+
+
 def usage_aggregates(usage: DataFrame, subscriptions: DataFrame, as_of=None,
                      window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
     """All-time and recent engagement features per account.
 
     With ``dates`` (and ``as_of="as_of_date"``) the date-independent part is
-    computed once per account, and only rollup rows that can fall in some
-    date's recent or prior window are fanned out over the dates.
+    computed once per account, and each date's windows are added up from slices
+    that all dates share.
     """
     return rollup_aggregates(attributed_usage_rollup(usage, subscriptions), as_of, window, dates)
 
@@ -318,11 +384,10 @@ def rollup_aggregates(rolled: DataFrame, as_of=None, window: int = DEFAULT_WINDO
             *_usage_static(day), *_usage_windows(day, recent_start, prior_start))
     else:
         rolled = materialize(rolled)
-        earliest = min(as_date(d) for d in dates) - _dt.timedelta(days=2 * window)
         static = with_as_of_dates(rolled.groupBy("account_id").agg(*_usage_static(day)), dates)
-        windows = (with_as_of_dates(rolled.where(day >= F.lit(earliest)), dates)
-                   .groupBy(*keys, "account_id")
-                   .agg(*_usage_windows(day, recent_start, prior_start)))
+        windows = (with_as_of_dates(_usage_slices(rolled, dates, window), dates)
+                   .where(F.col("slice") >= prior_start).groupBy(*keys, "account_id")
+                   .agg(*_slice_windows(recent_start, prior_start)))
         agg = static.join(windows, keys + ["account_id"], "left")
     has_recent = F.col("recent_usage_events").isNotNull()
     has_prior = F.col("_prior_rows").isNotNull()
@@ -372,32 +437,47 @@ def usage_recent_features(usage: DataFrame, subscriptions: DataFrame, as_of=None
 # support tickets
 # ---------------------------------------------------------------------------
 
-def support_aggregates(tickets: DataFrame, as_of=None,
-                       window: int = DEFAULT_WINDOW) -> DataFrame:
-    """All-time and recent support features in one aggregate per account."""
-    t, recent_start, prior_start = _cutoffs(as_of, window)
-    ts = F.col("submitted_at")
-    recent_ts = recent_start.cast("timestamp_ntz")
-    prior_ts = prior_start.cast("timestamp_ntz")
-    recent = ts >= recent_ts
-    prior = (ts >= prior_ts) & (ts < recent_ts)
-    high = F.col("priority").isin("high", "urgent")
-    agg = (tickets.where(F.col("account_id").isNotNull())
-           .groupBy(*_keys(as_of), "account_id").agg(
+def _support_static(ts: Column) -> list[Column]:
+    """Support aggregates that do not depend on the as-of date."""
+    return [
         F.count(F.lit(1)).alias("ticket_count"),
         F.avg("resolution_time_hours").alias("_resolution"),
         F.avg("first_response_time_minutes").alias("_response"),
         F.avg("satisfaction_score").alias("_satisfaction"),
         F.count_if(F.col("escalation_flag")).alias("escalation_count"),
-        F.count_if(high).alias("_high"),
+        F.count_if(F.col("priority").isin("high", "urgent")).alias("_high"),
         F.count_if(F.col("closed_at").isNull()).alias("unresolved_tickets"),
-        F.max(ts).alias("_last_ticket"),
+        F.max(ts).alias("_last_ticket")]
+
+
+def _support_windows(ts: Column, recent_start: Column, prior_start: Column) -> list[Column]:
+    """Support aggregates over the recent and prior windows of an as-of date."""
+    recent_ts = recent_start.cast("timestamp_ntz")
+    recent = ts >= recent_ts
+    prior = (ts >= prior_start.cast("timestamp_ntz")) & (ts < recent_ts)
+    return [
         F.count_if(recent).alias("_recent_n"),
         F.avg(F.when(recent, F.col("resolution_time_hours"))).alias("_recent_resolution"),
         F.avg(F.when(recent, F.col("satisfaction_score"))).alias("_recent_satisfaction"),
         F.count_if(recent & F.col("escalation_flag")).alias("_recent_escalated"),
-        F.count_if(prior).alias("_prior_n"),
-    ))
+        F.count_if(prior).alias("_prior_n")]
+
+
+def support_aggregates(tickets: DataFrame, as_of=None,
+                       window: int = DEFAULT_WINDOW, dates=None) -> DataFrame:
+    """All-time and recent support features in one aggregate per account.
+
+    With ``dates`` (and ``as_of="as_of_date"``) there is one row per account and date.
+    """
+    t, recent_start, prior_start = _cutoffs(as_of, window)
+    ts = F.col("submitted_at")
+    owned = tickets.where(F.col("account_id").isNotNull())
+    if dates is None:
+        agg = owned.groupBy(*_keys(as_of), "account_id").agg(
+            *_support_static(ts), *_support_windows(ts, recent_start, prior_start))
+    else:
+        agg = _aggregate_at_dates(owned, _support_static(ts),
+                                  lambda recent, prior: _support_windows(ts, recent, prior), dates, window)
     n = F.col("ticket_count")
     has_recent = F.col("_recent_n") > 0
     recent_n = F.when(has_recent, F.col("_recent_n"))
@@ -487,15 +567,13 @@ def filled_feature_table(accounts: DataFrame, subscriptions: DataFrame, usage: D
         dates = [as_date(d) for d in as_of]
         how = AS_OF_COLUMN
         accounts = with_as_of_dates(accounts, dates)
-        subscriptions_f = with_as_of_dates(subscriptions, dates)
-        tickets = with_as_of_dates(tickets, dates)
     else:
-        dates, how, subscriptions_f = None, as_of, subscriptions
+        dates, how = None, as_of
     keys = _keys(how)
     base = account_features(accounts, how)
-    subs = subscription_aggregates(subscriptions_f, how, window)
-    use = usage_aggregates(usage, subscriptions, how, window, dates=dates)
-    sup = support_aggregates(tickets, how, window)
+    subs = subscription_aggregates(subscriptions, how, window, dates)
+    use = usage_aggregates(usage, subscriptions, how, window, dates)
+    sup = support_aggregates(tickets, how, window, dates)
     return _joined_and_filled(base, subs, use, sup, keys + ["account_id"])
 
 
