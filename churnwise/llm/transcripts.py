@@ -34,18 +34,18 @@ SIZES = (4, 4, 4, 2)
 
 
 def line_features(lines: list[str]) -> tuple[np.ndarray, list[str]]:
-    """Features of each line that isn't empty, and the lines without their markers."""
+    """Features of each line that isn't empty, and the lines without their markers, after the empty ones before them."""
     rows, texts, gap = [], [], 0
     for line in lines:
         if not line.strip():
-            gap = 1 if rows else 0
+            gap += 1 if rows else 0
             continue
         marker = _MARKER.match(line)
         text = line[marker.end():] if marker else line
         words = len(text.split())
         rows.append((ROLES.index(_ROLE_OF[marker[1].lower()]) + 1 if marker else 0, min(3, words // 12),
-                     {"?": 1, ".": 2}.get(text.rstrip()[-1:], 3 if not text.strip() else 0), gap))
-        texts.append(text)
+                     {"?": 1, ".": 2}.get(text.rstrip()[-1:], 3 if not text.strip() else 0), min(1, gap)))
+        texts.append("\n" * gap + text)
         gap = 0
     return np.array(rows, dtype=np.int64).reshape(-1, 4), texts
 
@@ -85,7 +85,7 @@ class TranscriptModel:
         out: list[dict] = []
         for state, text in zip(self.states(seen).tolist(), texts):
             if state % 2 == 0 or not out:
-                out.append({"role": ROLES[state // 2], "text": text.strip()})
+                out.append({"role": ROLES[state // 2], "text": text.lstrip("\n").rstrip()})
             else:
                 out[-1]["text"] = f"{out[-1]['text']}\n{text.rstrip()}".lstrip("\n")
         return out

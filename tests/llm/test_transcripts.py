@@ -30,6 +30,14 @@ def test_roles_come_back_with_few_markers(spark):
     assert T.with_turns(spark.createDataFrame([], "id long, text string"), model).count() == 0
 
 
+def test_empty_lines_and_indents_within_a_turn_stay(spark):
+    # A chat made up for this test.
+    chat = "User: Show me?\nAssistant: Here.\n\n    x = 1\n\n\n    y = 2\n\nUser: Is that all?\nAssistant:\n    z = 3"
+    turns = [("user", 1), ("assistant", 3), ("user", 1), ("assistant", 2)]
+    model = T.fit(spark.createDataFrame([(chat, turns)] * 20, "text string, turns array<struct<role:string,n_lines:int>>"))
+    assert [t["text"] for t in model.turns(chat)] == ["Show me?", "Here.\n\n    x = 1\n\n\n    y = 2", "Is that all?", "    z = 3"]
+
+
 def test_paths_are_the_likeliest(spark):
     model = T.fit(examples(spark).limit(0))
     rng = np.random.default_rng(3)
