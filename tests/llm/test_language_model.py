@@ -113,3 +113,10 @@ def test_weights_are_averaged_by_tokens():
     assert np.allclose(mean, flat + 3, atol=1e-5)
     network.set_flat(mean)
     assert np.array_equal(network.flat(), mean) and network.weights["words"].shape == (2, 4, 64)
+
+
+def test_every_token_of_every_text_is_learnt_once():
+    symbols, bounds = np.arange(1500), np.array([0, 1, 700, 701, 1500])
+    runs = language_model._runs(symbols, bounds)
+    assert np.array_equal(np.concatenate(runs), symbols)
+    assert max(map(len, runs)) <= language_model.SAMPLE_TOKENS and {0, 1, 700, 701} <= {int(r[0]) for r in runs}
