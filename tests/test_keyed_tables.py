@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.sources import publish
+from churnwise.sources import keyed, publish
 from churnwise.sources.keyed import KeyedTable
 from churnwise.sources.raw import read_raw
 from churnwise.streaming import jobs
@@ -39,6 +39,17 @@ def test_only_touched_buckets_are_rewritten(spark, scratch_dir):
     assert table.read().where("value = 'new'").count() == 0 and table.read().count() == 60
 
 
+def test_buckets_stay_small_as_the_table_grows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 20)
+    table = KeyedTable(spark, scratch_dir, rows(spark).schema, ("id",), buckets=2)
+    for number in range(4):  # half of each batch is known
+        table.merge(rows(spark, *[(str(i), i, str(number)) for i in range(50 * number, 50 * number + 100)]), number, "s")
+    expected = {(str(i), i, str(max(0, i // 50 - 1))) for i in range(250)}
+    assert {tuple(r) for r in table.read().collect()} == expected and table.counts() == (400, 250)
+    assert max(table._latest()[1]["rows"].values()) <= 40  # ids spread by a hash
+    assert table.near(rows(spark, ("7", 0, ""))).where("id = '7'").count() == 1
+
+
 def test_a_stop_before_the_manifest_changes_nothing(spark, scratch_dir, monkeypatch):
     table = KeyedTable(spark, scratch_dir, rows(spark).schema, ("id",))
     table.merge(rows(spark, ("a", 1, "x")), 0, "s")
