@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import AS_OF_COLUMN, assemble_feature_table, usage_aggregates
 from churnwise.sources.raw import ChurnTables
 
+USAGE = """SELECT * FROM VALUES
+    ('s1', DATE '2024-12-30', 'a', 1, 60, 0, true), ('s1', DATE '2024-12-30', 'a', 2, 30, 1, false)
+    AS t(subscription_id, usage_date, feature_name, usage_count, usage_duration_secs, error_count, is_beta_feature)"""
+
 DATES = ["2024-03-31", "2024-10-01", "2024-12-31"]
 
 
@@ -35,3 +41,13 @@ def test_usage_of_many_dates_is_summed_in_one_pass(spark):
         one = usage_aggregates(usage, subscriptions, d).collect()
         part = many.where(F.col(AS_OF_COLUMN) == d).drop(AS_OF_COLUMN).collect()
         assert sorted(map(str, one)) == sorted(map(str, part))
+
+
+@pytest.mark.parametrize("dates", [None, DATES])
+def test_usage_is_not_shuffled_by_day_before_its_sums(spark, dates):
+    subscriptions = spark.createDataFrame([("s1", "x"), ("s2", "y")], "subscription_id string, account_id string")
+    sums = usage_aggregates(spark.sql(USAGE), subscriptions, AS_OF_COLUMN if dates else DATES[-1], dates=dates)
+    row = sums.orderBy(F.desc("recent_usage_events")).first()
+    assert (row["total_usage_events"], row["avg_usage_count"], row["beta_feature_ratio"]) == (2, 1.5, 0.5)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(account_id" in plan and not re.search(r"hashpartitioning\([^)]*usage_date", plan)
