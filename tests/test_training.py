@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from churnwise.operators import models, registry, selection
+from churnwise.operators import features, models, registry, selection
 from churnwise.plans import training
 from churnwise.plans.features import feature_table
 from churnwise.sources.raw import ChurnTables
@@ -78,3 +78,11 @@ def test_newest_registered_model_serves(spark, sf0001, scratch_dir, few_trees, m
     own = models.probabilities(model, feature_table(spark, sf0001), ["account_id"]).collect()
     assert {r["account_id"]: r["churn_probability"] for r in rows} == pytest.approx(
         {r["account_id"]: r["p"] for r in own}, abs=5.1e-5)
+
+
+def test_retraining_takes_the_newest_table_from_the_drift_test(spark, sf0001, scratch_dir, few_trees, monkeypatch):
+    built, build = [], features.filled_feature_table
+    monkeypatch.setattr(features, "filled_feature_table", lambda *given: built.append(given[4]) or build(*given))
+    dates = dt.date(2023, 6, 29), dt.date(2024, 12, 30)
+    assert training.retrain_on_drift(spark, sf0001, scratch_dir, *dates).first()["action"] != "skipped"
+    assert built == [list(dates)]
