@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import models, shapley
 from churnwise.plans import risk, scoring
+from churnwise.plans.features import feature_table
 
 
 def _known_only(nodes, number, row, known):
@@ -97,3 +98,23 @@ def test_history_ends_with_the_current_scores(spark, sf0001):
         for before, after in zip(months, months[1:]):
             assert after["previous_risk_level"] == before["risk_level"]
             assert after["probability_change"] == pytest.approx(after["churn_probability"] - before["churn_probability"], abs=1e-9)
+
+
+def test_history_fits_its_model_on_the_newest_month(spark, sf0001, few_trees_of_newest):
+    rows = risk.account_risk_history(spark, sf0001).limit(1).collect()
+    table, = few_trees_of_newest
+    newest = feature_table(spark, sf0001)
+    assert rows and table.columns == newest.columns and table.exceptAll(newest).count() == 0 == newest.exceptAll(table).count()
+
+
+@pytest.fixture()
+def few_trees_of_newest(monkeypatch):
+    """Tables that a small serving model was fitted on."""
+    tables = []
+
+    def fitted(spark, data_dir, store=None, table=None):
+        tables.append(table)
+        return models.fit("random_forest", table, ["seats", "tenure_days"], {"numTrees": 3})
+
+    monkeypatch.setattr(risk, "serving_model", fitted)
+    return tables
