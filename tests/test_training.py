@@ -86,3 +86,7 @@ def test_retraining_takes_the_newest_table_from_the_drift_test(spark, sf0001, sc
     dates = dt.date(2023, 6, 29), dt.date(2024, 12, 30)
     assert training.retrain_on_drift(spark, sf0001, scratch_dir, *dates).first()["action"] != "skipped"
     assert built == [list(dates)]
+
+
+def test_boosted_trees_get_few_partitions():
+    assert [models.boosted_partitions(n) for n in (0, 100_000, 400_000, 40_000_000)] == [1, 1, 2, 20]
