@@ -3,6 +3,7 @@
 import random
 import re
 
+from churnwise.llm import near_duplicates
 from churnwise.llm.components import components
 from churnwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -76,3 +77,20 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 70)] + [(3, 5), (5, 3), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(edges).collect()}
     assert got == {**{i: 10 for i in range(10, 71)}, 3: 3, 5: 3}
+
+
+def test_texts_go_to_python_in_batches_of_two_megabytes(spark, monkeypatch):
+    # A long text made up for the test, in 60 rows of 100 kB.
+    docs = spark.range(60).coalesce(1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 15000) AS text")
+    limit, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before = spark.conf.get(limit)
+    write = near_duplicates.stored
+
+    def watched(df, name):
+        seen.append((name, int(spark.conf.get(limit).rstrip("b"))))
+        return write(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    assert near_duplicate_groups(docs).count() == 60
+    assert dict(seen)["sketches"] <= 2 << 20
+    assert spark.conf.get(limit) == before
