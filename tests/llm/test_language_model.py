@@ -120,3 +120,20 @@ def test_every_token_of_every_text_is_learnt_once():
     runs = language_model._runs(symbols, bounds)
     assert np.array_equal(np.concatenate(runs), symbols)
     assert max(map(len, runs)) <= language_model.SAMPLE_TOKENS and {0, 1, 700, 701} <= {int(r[0]) for r in runs}
+
+
+def test_chances_of_large_and_small_weights_equal_a_plain_softmax():
+    for size in (0.1, 40.0):  # the larger ones leave the range of exp in single precision
+        network = Network(100, 5, hidden=6)
+        network.weights["classes"] *= size * 10
+        network.weights["words"] *= size * 10
+        states = np.random.default_rng(3).uniform(-1, 1, (105, 6)).astype(np.float32)
+        found, _ = network.log_chance(states, np.arange(105))
+        w = {k: v.astype(np.float64) for k, v in network.weights.items()}
+        plain = lambda x, i: x[i] - x.max() - math.log(np.exp(x - x.max()).sum())
+        for symbol, (state, chance) in enumerate(zip(states, found)):
+            own = int(network.class_of(np.array([symbol]))[0])
+            right = plain(state @ w["classes"] + w["class_bias"], own)
+            if symbol < 100:
+                right += plain(state @ w["words"][own] + w["word_bias"][own], symbol % 64)
+            assert math.isclose(chance, right, rel_tol=1e-4, abs_tol=1e-4)
