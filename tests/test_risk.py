@@ -69,6 +69,22 @@ def test_a_single_leaf_explains_nothing():
     assert explainer.base == 0.25 and not explainer.values(np.ones((3, 2))).any()
 
 
+def test_parts_looked_up_by_pattern_equal_those_worked_out_for_each_row(monkeypatch):
+    node = lambda weights, left=-1, feature=0, border=0.0: {
+        "impurityStats": weights, "leftChild": left, "rightChild": left + 1,
+        "split": {"featureIndex": feature, "leftCategoriesOrThreshold": [border]}}
+    tree = {0: node([6.0, 4.0], 1, 0, 0.5), 1: node([5.0, 1.0], 3, 1, 0.2), 2: node([1.0, 3.0]), 3: node([4.0, 0.5], 5, 0, 0.1),
+            4: node([1.0, 0.5]), 5: node([1.0, 0.5]), 6: node([3.0, 0.0])}
+    rows = np.random.default_rng(1).uniform(0, 1, (50, 2))
+    looked_up = shapley.ForestExplainer([tree], 2)
+    assert all(table is not None for table in looked_up.tables)
+    monkeypatch.setattr(shapley, "TABLE_FEATURES", 0)
+    worked_out = shapley.ForestExplainer([tree], 2)
+    assert all(table is None for table in worked_out.tables)
+    assert looked_up.values(rows) == pytest.approx(worked_out.values(rows), abs=1e-12)
+    assert looked_up.values(rows).any()
+
+
 def test_calibration_is_the_closest_rising_function(spark):
     rng = random.Random(8)
     seen = [(rng.randrange(40) / 40, None) for _ in range(400)]
